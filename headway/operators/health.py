@@ -98,3 +98,17 @@ def feed_health_daily(polls: DataFrame, entities: DataFrame,
                  F.count_if(ok & (age > F.lit(max_age))).alias("stale_snapshots"),
                  F.count_if(ok & F.col("header_timestamp").isNull()).alias("no_header_snapshots"),
                  F.coalesce(F.sum("events"), F.lit(0)).cast("bigint").alias("events")))
+
+
+def decoded_snapshot_counts(decoded: DataFrame) -> DataFrame:
+    """Snapshots decoded from raw files with their event counts, in the shape
+    of snapshot_event_counts, computed per row from the entity array."""
+    from headway.sources.raw_files import decoded_polls
+
+    per_entity = F.transform(F.col("entity"),
+                             lambda e: _valid_stop_count(e.getField("trip_update")))
+    events = F.aggregate(per_entity, F.lit(0).cast("bigint"), lambda acc, x: acc + x)
+    counted = decoded.dropDuplicates(["file_path"]).withColumn(
+        "events", F.when(F.col("decode_error").isNull(),
+                         F.coalesce(events, F.lit(0).cast("bigint"))))
+    return decoded_polls(counted, "events")

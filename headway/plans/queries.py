@@ -12,11 +12,16 @@ from __future__ import annotations
 import datetime as dt
 
 from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import functions as F
 
 from headway.config import Thresholds
 from headway.operators import events as ev
 from headway.operators import health, rollups
-from headway.sources.tables import decoded_snapshots
+from headway.plans import jobs
+from headway.plans.warehouse import Warehouse
+from headway.schemas import DAILY_COLUMNS, HOURLY_COLUMNS
+from headway.session import new_run_folder
+from headway.sources.tables import decoded_snapshots, read_table
 
 # Analysis window of the route reports: service dates 2024-03-05 to 2024-03-08.
 REPORT_ROUTE = "1"
@@ -92,3 +97,96 @@ def approx_route_otp_all_routes(spark: SparkSession, root: str) -> DataFrame:
     """route_otp_all_routes with approximate quantiles."""
     return rollups.route_otp_all_routes(latest_stop_visits(spark, root),
                                         REPORT_START, REPORT_END, approx=True)
+
+
+# -- jobs that write tables ---------------------------------------------------------------
+
+# Dates of the rollup job and the backfill.
+ROLLUP_DATE = dt.date(2024, 3, 7)
+BACKFILL_START = dt.date(2024, 3, 2)
+BACKFILL_END = dt.date(2024, 3, 12)
+
+
+def _warehouse(spark: SparkSession, purpose: str) -> Warehouse:
+    return Warehouse(spark, new_run_folder(spark, purpose))
+
+
+def _with_decoded_facts(spark: SparkSession, root: str, purpose: str) -> Warehouse:
+    """A fresh warehouse whose fact table holds the decoded snapshots."""
+    wh = _warehouse(spark, purpose)
+    polls, entities = decoded_snapshots(spark, root)
+    jobs.ingest(wh, polls, entities)
+    return wh
+
+
+def _with_rollups(spark: SparkSession, root: str, purpose: str) -> Warehouse:
+    wh = _with_decoded_facts(spark, root, purpose)
+    jobs.run_rollups(wh, jobs.fact_dates(wh))
+    return wh
+
+
+def daily_route_summary_table(spark: SparkSession, root: str) -> DataFrame:
+    """Daily route rollup written partitioned by service date, read back."""
+    return _with_rollups(spark, root, "daily-rollup").table("daily_route_summary").select(
+        *DAILY_COLUMNS)
+
+
+def hourly_route_summary_table(spark: SparkSession, root: str) -> DataFrame:
+    """Hourly route rollup written partitioned by service date, read back."""
+    return _with_rollups(spark, root, "hourly-rollup").table("hourly_route_summary").select(
+        *HOURLY_COLUMNS)
+
+
+def ingest_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Whole ingest of decoded snapshots and raw files into the fact table."""
+    wh = _warehouse(spark, "ingest")
+    polls, entities = decoded_snapshots(spark, root)
+    jobs.ingest(wh, polls, entities, read_table(spark, root, "feed_files"))
+    return wh.facts()
+
+
+def merge_raw_day(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the raw files' events into a fact table built from decoded snapshots."""
+    wh = _with_decoded_facts(spark, root, "merge-raw")
+    jobs.ingest(wh, raw_files=read_table(spark, root, "feed_files"))
+    return wh.facts()
+
+
+def archive_snapshots(spark: SparkSession, root: str) -> DataFrame:
+    """Archive every raw file, corrupt ones included, by day."""
+    wh = _warehouse(spark, "archive")
+    wh.archive(read_table(spark, root, "feed_files"))
+    return wh.table("snapshot_archive").select("archive_date", "path", "landed_at", "payload")
+
+
+def rebuild_from_archive(spark: SparkSession, root: str) -> DataFrame:
+    """Archive the raw files, then rebuild the fact table from the archive alone."""
+    wh = _warehouse(spark, "rebuild")
+    wh.archive(read_table(spark, root, "feed_files"))
+    jobs.rebuild_from_archive(wh, wh.table("snapshot_archive"))
+    return wh.facts()
+
+
+def daily_rollup_job(spark: SparkSession, root: str) -> DataFrame:
+    """Rollup job for one service date over the decoded snapshots' facts."""
+    return jobs.daily_rollup_job(_with_decoded_facts(spark, root, "rollup-job"), ROLLUP_DATE)
+
+
+def backfill_rollups(spark: SparkSession, root: str) -> DataFrame:
+    """Backfill of the rollups over the backfill range."""
+    wh = _with_decoded_facts(spark, root, "backfill")
+    return jobs.backfill_rollups(wh, BACKFILL_START, BACKFILL_END)
+
+
+def backfill_totals(spark: SparkSession, root: str) -> DataFrame:
+    """Totals of the backfill over the backfill range."""
+    return jobs.backfill_totals(backfill_rollups(spark, root))
+
+
+def rollup_touched_dates(spark: SparkSession, root: str) -> DataFrame:
+    """Merge the raw files' events, then re-aggregate only the service dates they touched."""
+    wh = _with_rollups(spark, root, "touched")
+    merged = jobs.ingest(wh, raw_files=read_table(spark, root, "feed_files"))
+    jobs.run_rollups(wh, merged["dates"])
+    return (wh.table("daily_route_summary")
+            .where(F.col("service_date").isin(merged["dates"])).select(*DAILY_COLUMNS))
