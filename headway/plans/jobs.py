@@ -10,11 +10,13 @@ import datetime as dt
 import time
 from functools import reduce
 
-from pyspark.sql import DataFrame, Observation
+from pyspark.errors import AnalysisException
+from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from headway.config import DEFAULT_TIME_ZONE, MAX_FEED_AGE_SECONDS, Thresholds
 from headway.operators import rollups
+from headway.operators.constraints import Constraints, check_table, violations
 from headway.operators.events import (
     decoded_entities,
     flatten_events,
@@ -23,8 +25,10 @@ from headway.operators.events import (
 )
 from headway.operators.health import decoded_snapshot_counts, poll_records, snapshot_event_counts
 from headway.plans.warehouse import Warehouse
+from headway.schemas import STOP_VISIT_KEY
 from headway.session import ensure_checkpoint_dir
 from headway.sources.raw_files import decode_snapshots
+from headway.sources.timetable import SPECS, TIMETABLE, read_timetable_csv
 
 _SNAPSHOT_COLUMNS = ["file_path", "observed_epoch", "header_timestamp", "decode_error", "events"]
 
@@ -66,15 +70,14 @@ def ingest(warehouse: Warehouse, polls: DataFrame | None = None,
     n_events, dates = warehouse.upsert_facts(events)
     process_ms = int((time.monotonic() - started) * 1000)
 
-    health = Observation("snapshot_health")
+    snapshot_rows = _union(snapshots)
+    warehouse.append_poll_log(poll_records(snapshot_rows, F.lit(process_ms)))
     age = F.col("observed_epoch") - F.col("header_timestamp")
-    observed = _union(snapshots).observe(
-        health, F.count(F.lit(1)).alias("snapshots"),
-        F.count_if(F.col("decode_error").isNull() & (age > F.lit(max_age))).alias("stale"))
-    warehouse.append_poll_log(poll_records(observed, F.lit(process_ms)))
-    metrics = health.get
-    return {"events": n_events, "snapshots": int(metrics.get("snapshots", 0)),
-            "stale_snapshots": int(metrics.get("stale", 0)), "dates": dates}
+    health = snapshot_rows.agg(
+        F.count(F.lit(1)).alias("snapshots"),
+        F.count_if(F.col("decode_error").isNull() & (age > F.lit(max_age))).alias("stale")).first()
+    return {"events": n_events, "snapshots": int(health["snapshots"]),
+            "stale_snapshots": int(health["stale"]), "dates": dates}
 
 
 def rebuild_from_archive(warehouse: Warehouse, archived: DataFrame,
@@ -84,8 +87,10 @@ def rebuild_from_archive(warehouse: Warehouse, archived: DataFrame,
     partitions they cover (the day before an archive day included, for
     trips past midnight). Returns the rebuilt dates."""
     decoded = decode_files(archived)
-    facts = keep_latest(flatten_events(decoded_entities(decoded), thresholds, time_zone))
-    return warehouse.replace_facts(facts)
+    events = flatten_events(decoded_entities(decoded), thresholds, time_zone)
+    dates = sorted(r[0] for r in events.select("service_date").distinct().collect())
+    warehouse.replace_facts(keep_latest(events), dates)
+    return dates
 
 
 # -- rollups -----------------------------------------------------------------------------
@@ -162,3 +167,54 @@ def backfill_totals(report: DataFrame) -> DataFrame:
 def fact_dates(warehouse: Warehouse) -> list[dt.date]:
     """Service dates present in the fact table (one value per partition)."""
     return sorted(r[0] for r in warehouse.facts().select("service_date").distinct().collect())
+
+
+# -- timetable ----------------------------------------------------------------------------
+
+# Facts must have a unique stop visit and these columns set.
+FACT_CONSTRAINTS = Constraints(
+    STOP_VISIT_KEY, ["observed_at", "route_id", "feed_timestamp", "hour_of_day", "day_of_week"])
+
+
+def timetable_constraints(table: str, with_casts: bool = True) -> Constraints:
+    spec = SPECS[table]
+    return Constraints(spec.key, spec.required, spec.cast_columns() if with_casts else [])
+
+
+def load_table(warehouse: Warehouse, table: str, text: DataFrame) -> int | None:
+    """Type one timetable scan, validate it and only then replace `table` in
+    full. Returns the rows written, or None when validation failed (the old
+    content stays)."""
+    spec = SPECS[table]
+    typed = spec.typed(text)
+    if sum(violations(check_table(table, typed, timetable_constraints(table))).values()):
+        return None
+    warehouse.replace_table(table, typed.select(*spec.columns))
+    return warehouse.table(table).count()
+
+
+def load_timetable(warehouse: Warehouse, folder: str) -> tuple[DataFrame, dict[str, str]]:
+    """Load the timetable files present in `folder` into the typed tables.
+
+    Returns a report (table_name, row_count) of the tables loaded and the
+    reason each other table was left unchanged (file missing, a selected
+    column missing, a failed cast or date, a null or repeated key).
+    """
+    spark = warehouse.spark
+    loaded, skipped = [], {}
+    for spec in TIMETABLE:
+        path = f"{folder.rstrip('/')}/{spec.file}"
+        if not warehouse.path_exists(path):
+            skipped[spec.table] = "file missing"
+            continue
+        try:
+            n = load_table(warehouse, spec.table, read_timetable_csv(spark, path))
+        except AnalysisException as exc:  # a selected column is absent from the header
+            skipped[spec.table] = f"unreadable: {exc.getMessage() if hasattr(exc, 'getMessage') else exc}"
+            continue
+        if n is None:
+            skipped[spec.table] = "validation failed"
+        else:
+            loaded.append((spec.table, n))
+    report = spark.createDataFrame(loaded, "table_name string, row_count bigint")
+    return report, skipped

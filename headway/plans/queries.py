@@ -21,7 +21,9 @@ from headway.plans import jobs
 from headway.plans.warehouse import Warehouse
 from headway.schemas import DAILY_COLUMNS, HOURLY_COLUMNS
 from headway.session import new_run_folder
+from headway.operators.constraints import check_tables
 from headway.sources.tables import decoded_snapshots, read_table
+from headway.sources.timetable import SPECS, typed_table
 
 # Analysis window of the route reports: service dates 2024-03-05 to 2024-03-08.
 REPORT_ROUTE = "1"
@@ -190,3 +192,56 @@ def rollup_touched_dates(spark: SparkSession, root: str) -> DataFrame:
     jobs.run_rollups(wh, merged["dates"])
     return (wh.table("daily_route_summary")
             .where(F.col("service_date").isin(merged["dates"])).select(*DAILY_COLUMNS))
+
+
+# -- timetable and constraints --------------------------------------------------------------
+
+_TIMETABLE_SOURCES = {
+    "gtfs_routes": "routes_txt", "gtfs_stops": "stops_txt", "gtfs_trips": "trips_txt",
+    "gtfs_stop_times": "stop_times_txt", "gtfs_calendar": "calendar_txt",
+    "gtfs_calendar_dates": "calendar_dates_txt",
+}
+
+
+def _load(spark: SparkSession, root: str, table: str) -> DataFrame:
+    """Load one timetable table from its text scan into a fresh warehouse."""
+    wh = _warehouse(spark, table)
+    text = read_table(spark, root, _TIMETABLE_SOURCES[table])
+    if jobs.load_table(wh, table, text) is None:
+        raise ValueError(f"{table}: validation failed; the table was not replaced")
+    return wh.table(table).select(*SPECS[table].columns)
+
+
+def load_routes(spark: SparkSession, root: str) -> DataFrame:
+    return _load(spark, root, "gtfs_routes")
+
+
+def load_stops(spark: SparkSession, root: str) -> DataFrame:
+    return _load(spark, root, "gtfs_stops")
+
+
+def load_trips(spark: SparkSession, root: str) -> DataFrame:
+    return _load(spark, root, "gtfs_trips")
+
+
+def load_stop_times(spark: SparkSession, root: str) -> DataFrame:
+    return _load(spark, root, "gtfs_stop_times")
+
+
+def load_calendar(spark: SparkSession, root: str) -> DataFrame:
+    return _load(spark, root, "gtfs_calendar")
+
+
+def load_calendar_dates(spark: SparkSession, root: str) -> DataFrame:
+    return _load(spark, root, "gtfs_calendar_dates")
+
+
+def check_constraints(spark: SparkSession, root: str) -> DataFrame:
+    """Key and required-column checks of the typed timetable tables and the facts."""
+    tables = {
+        table: (typed_table(table, read_table(spark, root, source)),
+                jobs.timetable_constraints(table, with_casts=False))
+        for table, source in _TIMETABLE_SOURCES.items()
+    }
+    tables["stop_delay_events"] = (latest_stop_visits(spark, root), jobs.FACT_CONSTRAINTS)
+    return check_tables(tables)

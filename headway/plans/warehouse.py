@@ -17,13 +17,14 @@ from __future__ import annotations
 import hashlib
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, Observation, SparkSession
+from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from headway import schemas as S
 from headway.operators.events import keep_latest
 from headway.operators.health import number_polls
+from headway.session import ensure_checkpoint_dir
 
 ARCHIVE = T.StructType([
     T.StructField("archive_date", T.DateType(), False),
@@ -84,6 +85,9 @@ class Warehouse:
                 # A table folder written by an earlier session: register its partitions.
                 self.spark.sql(f"ALTER TABLE {self.name(name)} RECOVER PARTITIONS")
 
+    def path_exists(self, location: str) -> bool:
+        return self._exists(location)
+
     def _exists(self, location: str) -> bool:
         jvm = self.spark.sparkContext._jvm
         path = jvm.org.apache.hadoop.fs.Path(location)
@@ -94,6 +98,9 @@ class Warehouse:
         return f"{self.database}.{table}"
 
     def table(self, table: str) -> DataFrame:
+        """Current content of a table. The cached file listing is refreshed
+        first: streaming micro-batches write through their own session."""
+        self.spark.catalog.refreshTable(self.name(table))
         return self.spark.table(self.name(table))
 
     def _columns(self, table: str) -> list[str]:
@@ -128,48 +135,50 @@ class Warehouse:
         """Insert or replace whole fact rows by stop visit; returns the batch's
         event count and the service dates it touched.
 
-        The touched service dates are read back, merged with the batch and
-        rewritten; other dates are not touched. Keeping the greatest
+        The batch is staged once in the checkpoint folder (cutting its
+        lineage), then the touched service dates are read back, merged with it
+        and rewritten; other dates are not touched. Keeping the greatest
         (observed_epoch, file_path, entity_index, update_index) per visit
         makes the result independent of batch order and of replays.
         """
-        batch = events.select(*S.FACT_COLUMNS)
-        seen = Observation("facts_batch")
-        dates = [r[0] for r in batch.select("service_date").distinct().collect()]
+        ensure_checkpoint_dir(self.spark)
+        batch = events.select(*S.FACT_COLUMNS).checkpoint(eager=True)
+        summary = batch.agg(F.count(F.lit(1)).alias("n"),
+                            F.collect_set("service_date").alias("dates")).first()
+        dates = sorted(summary["dates"] or [])
         if not dates:
             return 0, []
         current = self.table("stop_delay_events").where(F.col("service_date").isin(dates))
-        merged = keep_latest(current.select(*S.FACT_COLUMNS)
-                             .unionByName(batch.observe(seen, F.count(F.lit(1)).alias("n"))))
+        merged = keep_latest(current.select(*S.FACT_COLUMNS).unionByName(batch))
         self._overwrite_partitions("stop_delay_events", merged)
-        return int(seen.get.get("n", 0)), sorted(dates)
+        return int(summary["n"]), dates
 
-    def replace_facts(self, rows: DataFrame) -> list:
-        """Replace the service-date partitions present in `rows` with `rows`."""
-        seen = Observation("rebuilt_dates")
-        observed = rows.select(*S.FACT_COLUMNS).observe(
-            seen, F.collect_set("service_date").alias("dates"))
-        self._overwrite_partitions("stop_delay_events", observed)
-        return sorted(seen.get.get("dates") or [])
+    def replace_facts(self, rows: DataFrame, dates: list) -> None:
+        """Make `rows` the complete content of the fact table for `dates`."""
+        self.replace_dates("stop_delay_events", rows.select(*S.FACT_COLUMNS), dates)
 
     def facts(self) -> DataFrame:
         return self.table("stop_delay_events").select(*S.FACT_COLUMNS)
 
     # -- rollups -----------------------------------------------------------------------
 
-    def replace_rollup_dates(self, table: str, rows: DataFrame, dates: list) -> None:
+    def replace_dates(self, table: str, rows: DataFrame, dates: list) -> None:
         """Make `rows` the complete content of `table` for each of `dates`.
 
-        Dates present in `rows` are rewritten in one job; requested dates with
-        no rows are emptied, so routes without events leave no stale rows.
+        The rows are staged once; dates present in them are rewritten in one
+        job and requested dates without rows are emptied, so routes without
+        events leave no stale rows behind.
         """
-        seen = Observation(f"{table}_dates")
-        observed = rows.observe(seen, F.collect_set("service_date").alias("dates"))
-        self._overwrite_partitions(table, observed)
-        written = set(seen.get.get("dates") or [])
+        ensure_checkpoint_dir(self.spark)
+        staged = rows.checkpoint(eager=True)
+        written = {r[0] for r in staged.select("service_date").distinct().collect()}
+        self._overwrite_partitions(table, staged)
         for day in sorted(set(dates) - written):
             self._empty_partition(table, "service_date", day)
 
+    def replace_rollup_dates(self, table: str, rows: DataFrame, dates: list) -> None:
+        self.replace_dates(table, rows, dates)
+
     def rows_per_date(self, table: str, dates: list) -> DataFrame:
         return (self.table(table).where(F.col("service_date").isin(dates))
                 .groupBy("service_date").agg(F.count(F.lit(1)).alias("rows")))

@@ -39,7 +39,7 @@ def _strip_scheme(root: str) -> str:
     return re.sub(r"^[a-zA-Z][a-zA-Z0-9+.-]*:/*", "/", root).rstrip("/")
 
 
-def _relative(path_col: F.Column, root: str) -> F.Column:
+def relative_path(path_col: F.Column, root: str) -> F.Column:
     return F.regexp_extract(path_col, re.escape(_strip_scheme(root)) + "/(.*)$", 1)
 
 
@@ -56,8 +56,8 @@ def snapshot_scan(spark: SparkSession, root: str) -> DataFrame:
     # The binary reader drops zero-byte files; the file index still lists
     # them, so every listed file is joined to its content, if any.
     listed = spark.createDataFrame([(p,) for p in content.inputFiles()], "full_path string")
-    files = (listed.select(_relative(F.col("full_path"), root).alias("path"))
-             .join(content.select(_relative(F.col("path"), root).alias("path"),
+    files = (listed.select(relative_path(F.col("full_path"), root).alias("path"))
+             .join(content.select(relative_path(F.col("path"), root).alias("path"),
                                   "length", "content"), "path", "left"))
     epoch = name_epoch(F.col("path"))
     return (files.where(F.col("path").rlike(_NAME))
