@@ -168,3 +168,98 @@ SELECT CAST(row_number() OVER (ORDER BY observed_epoch, file_path) AS INTEGER) A
          AS trip_feed_timestamp
 FROM ({_SNAPSHOT_EVENTS})
 """
+
+# Rollup rows per date of a range, as the rollup job reports them.
+def _rollup_report(start: str, end: str) -> str:
+    return f"""
+WITH days AS (
+  SELECT CAST(d AS DATE) AS date
+  FROM range(DATE '{start}', DATE '{end}' + INTERVAL 1 DAY, INTERVAL 1 DAY) t(d)
+), daily AS (
+  SELECT service_date AS date, count(*) AS n FROM ({DAILY_ROUTE_SUMMARY_SQL}) GROUP BY 1
+), hourly AS (
+  SELECT service_date AS date, count(*) AS n FROM ({HOURLY_ROUTE_SUMMARY_SQL}) GROUP BY 1
+)
+SELECT days.date, CAST(coalesce(daily.n, 0) AS INTEGER) AS daily_route_summaries,
+       CAST(coalesce(hourly.n, 0) AS INTEGER) AS hourly_route_summaries
+FROM days LEFT JOIN daily USING (date) LEFT JOIN hourly USING (date)
+"""
+
+
+# Rollup job report for service date 2024-03-07.
+DAILY_ROLLUP_JOB_SQL = _rollup_report("2024-03-07", "2024-03-07")
+
+# Backfill report for 2024-03-02 .. 2024-03-12.
+BACKFILL_ROLLUPS_SQL = _rollup_report("2024-03-02", "2024-03-12")
+
+# Totals of that backfill.
+BACKFILL_TOTALS_SQL = f"""
+SELECT CAST(count(*) AS BIGINT) AS days_processed,
+       CAST(coalesce(sum(daily_route_summaries), 0) AS BIGINT) AS total_daily_summaries,
+       CAST(coalesce(sum(hourly_route_summaries), 0) AS BIGINT) AS total_hourly_summaries
+FROM ({BACKFILL_ROLLUPS_SQL})
+"""
+
+_NAME_TIME = (r"strptime(regexp_extract(path, 'trip_updates_([0-9]{8}_[0-9]{6})\.pb\.gz$', 1),"
+              r" '%Y%m%d_%H%M%S')")
+
+# Landed files with their name time, day folder, size and bytes.
+SNAPSHOT_SCAN_SQL = f"""
+SELECT path, CAST(epoch({_NAME_TIME}) AS BIGINT) AS observed_epoch,
+       {_NAME_TIME} AS observed_at,
+       CAST(strptime(regexp_extract(path, '([0-9]{{8}})/trip_updates_[^/]*$', 1), '%Y%m%d') AS DATE)
+         AS archive_date,
+       CAST(octet_length(payload) AS BIGINT) AS length, payload
+FROM (SELECT DISTINCT ON (path) * FROM feed_files)
+WHERE regexp_matches(path, '[0-9]{{8}}/trip_updates_[0-9]{{8}}_[0-9]{{6}}\\.pb\\.gz$')
+"""
+
+# Raw files archived once per path under their day folder.
+ARCHIVE_SNAPSHOTS_SQL = """
+SELECT CAST(strptime(regexp_extract(path, '([0-9]{8})/trip_updates_[^/]*$', 1), '%Y%m%d') AS DATE)
+         AS archive_date,
+       path, landed_at, payload
+FROM (SELECT DISTINCT ON (path) * FROM feed_files)
+"""
+
+# Typed timetable tables.
+LOAD_ROUTES_SQL = """
+SELECT route_id, route_short_name, route_long_name, CAST(route_type AS INTEGER) AS route_type
+FROM routes_txt
+"""
+LOAD_STOPS_SQL = """
+SELECT stop_id, stop_name, CAST(stop_lat AS DOUBLE) AS stop_lat, CAST(stop_lon AS DOUBLE) AS stop_lon
+FROM stops_txt
+"""
+LOAD_TRIPS_SQL = """
+SELECT trip_id, route_id, service_id, trip_headsign, CAST(direction_id AS TINYINT) AS direction_id
+FROM trips_txt
+"""
+LOAD_STOP_TIMES_SQL = """
+SELECT trip_id, CAST(stop_sequence AS INTEGER) AS stop_sequence, stop_id, arrival_time,
+       departure_time
+FROM stop_times_txt
+"""
+LOAD_CALENDAR_SQL = """
+SELECT service_id, monday = '1' AS monday, tuesday = '1' AS tuesday,
+       wednesday = '1' AS wednesday, thursday = '1' AS thursday, friday = '1' AS friday,
+       saturday = '1' AS saturday, sunday = '1' AS sunday,
+       CAST(strptime(start_date, '%Y%m%d') AS DATE) AS start_date,
+       CAST(strptime(end_date, '%Y%m%d') AS DATE) AS end_date
+FROM calendar_txt
+"""
+LOAD_CALENDAR_DATES_SQL = """
+SELECT service_id, CAST(strptime(date, '%Y%m%d') AS DATE) AS date,
+       CAST(exception_type AS INTEGER) AS exception_type
+FROM calendar_dates_txt
+"""
+
+# Rows loaded per timetable table.
+LOAD_TIMETABLE_SQL = """
+SELECT 'gtfs_routes' AS table_name, count(*) AS row_count FROM routes_txt
+UNION ALL SELECT 'gtfs_stops', count(*) FROM stops_txt
+UNION ALL SELECT 'gtfs_trips', count(*) FROM trips_txt
+UNION ALL SELECT 'gtfs_stop_times', count(*) FROM stop_times_txt
+UNION ALL SELECT 'gtfs_calendar', count(*) FROM calendar_txt
+UNION ALL SELECT 'gtfs_calendar_dates', count(*) FROM calendar_dates_txt
+"""
