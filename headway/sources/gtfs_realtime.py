@@ -181,9 +181,10 @@ def encode_snapshot(header_timestamp: int | None, entities: list[dict],
     message.header.gtfs_realtime_version = version
     if header_timestamp is not None:
         message.header.timestamp = header_timestamp
-    for i, ent in enumerate(entities):
+    for ent in entities:
         e = message.entity.add()
-        e.id = ent.get("entity_id") or str(i)
+        if ent.get("entity_id") is not None:
+            e.id = ent["entity_id"]
         tu = ent.get("trip_update")
         if tu is None:
             continue
@@ -207,5 +208,6 @@ def encode_snapshot(header_timestamp: int | None, entities: list[dict],
                 s.stop_id = u["stop_id"]
             _set_event(s.arrival, u.get("arrival"))
             _set_event(s.departure, u.get("departure"))
-    raw = message.SerializeToString()
+    # Partial: a required field left absent (such as an entity id) stays absent.
+    raw = message.SerializePartialToString()
     return gzip.compress(raw) if compress else raw

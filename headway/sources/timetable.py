@@ -25,11 +25,13 @@ def read_timetable_csv(spark: SparkSession, path: str) -> DataFrame:
     `escape='"'` reads doubled quotes inside quoted fields; empty fields are
     null; whitespace is kept. A malformed line fails the scan.
     """
-    return (spark.read.option("header", "true")
+    text = (spark.read.option("header", "true")
             .option("escape", '"')
             .option("mode", "FAILFAST")
             .option("inferSchema", "false")
             .csv(path))
+    # A byte-order mark may survive in the first header name.
+    return text.toDF(*[c.lstrip("\ufeff").strip() for c in text.columns])
 
 
 def _date_text(text: Column) -> Column:
