@@ -48,19 +48,21 @@ def valid_stop(update: Column) -> Column:
             & update.getField("stop_sequence").isNotNull())
 
 
-def snapshot_entities(polls: DataFrame, entities: DataFrame) -> DataFrame:
-    """Entities of usable snapshots that carry a valid trip, once each, with
-    their snapshot's context columns.
-
-    Invalid trips are dropped before the join; repeated snapshots (decoded
-    twice) repeat their entity rows exactly, so one copy per
-    (snapshot_id, entity_index) is kept.
+def snapshot_entities(polls: DataFrame, entities: DataFrame, distinct: bool = True) -> DataFrame:
+    """Entities of usable snapshots that carry a valid trip, with their
+    snapshot's context columns.
+
+    Invalid trips are dropped before the join. Repeated snapshots (decoded
+    twice) repeat their entity rows exactly; with `distinct` one copy per
+    (snapshot_id, entity_index) is kept, which costs a shuffle of the nested
+    rows. Keep-latest does not need it: exact copies tie and are identical,
+    so the fact path passes distinct=False and skips that shuffle.
     """
     trips = (entities.where(valid_trip(F.col("trip_update")))
              .select("snapshot_id", "entity_index", "trip_update"))
     context = usable_snapshots(polls).select(*SNAPSHOT_CONTEXT)
-    return (trips.join(context, "snapshot_id")
-            .dropDuplicates(["snapshot_id", "entity_index"]))
+    joined = trips.join(context, "snapshot_id")
+    return joined.dropDuplicates(["snapshot_id", "entity_index"]) if distinct else joined
 
 
 def decoded_entities(decoded: DataFrame) -> DataFrame:
@@ -127,10 +129,17 @@ def flatten_events(entity_rows: DataFrame, thresholds: Thresholds = Thresholds()
 
 
 def delay_events(polls: DataFrame, entities: DataFrame, thresholds: Thresholds = Thresholds(),
-                 time_zone: str = DEFAULT_TIME_ZONE) -> DataFrame:
+                 time_zone: str = DEFAULT_TIME_ZONE, distinct: bool = True) -> DataFrame:
     """Stop-level delay events of decoded snapshots, before de-duplication
-    by stop visit. Key: (snapshot_id, entity_index, update_index)."""
-    return flatten_events(snapshot_entities(polls, entities), thresholds, time_zone)
+    by stop visit. Key: (snapshot_id, entity_index, update_index); with
+    distinct=False, copies from repeated snapshots are left in."""
+    return flatten_events(snapshot_entities(polls, entities, distinct), thresholds, time_zone)
+
+
+def latest_stop_visits(polls: DataFrame, entities: DataFrame, thresholds: Thresholds = Thresholds(),
+                       time_zone: str = DEFAULT_TIME_ZONE) -> DataFrame:
+    """The fact rows of decoded snapshots: keep_latest over their events."""
+    return keep_latest(delay_events(polls, entities, thresholds, time_zone, distinct=False))
 
 
 def keep_latest(events: DataFrame) -> DataFrame:

@@ -34,19 +34,21 @@ def _valid_stop_count(trip_update: Column) -> Column:
                   F.coalesce(F.size(F.filter(updates, valid_stop)), F.lit(0))).otherwise(0)
 
 
-def events_per_snapshot(entities: DataFrame, key: str = "snapshot_id") -> DataFrame:
+def events_per_snapshot(entities: DataFrame) -> DataFrame:
     """Delay events each snapshot yields (before keep-latest), counted from the
-    entity arrays without exploding them. Entities must be de-duplicated."""
-    return (entities.groupBy(key)
-            .agg(F.sum(_valid_stop_count(F.col("trip_update"))).alias("events")))
+    entity arrays without exploding them. Only (snapshot, entity, count) is
+    shuffled; copies of an entity from a repeated snapshot count once."""
+    per_entity = (entities.select("snapshot_id", "entity_index",
+                                  _valid_stop_count(F.col("trip_update")).alias("n"))
+                  .groupBy("snapshot_id", "entity_index").agg(F.max("n").alias("n")))
+    return per_entity.groupBy("snapshot_id").agg(F.sum("n").alias("events"))
 
 
 def snapshot_event_counts(polls: DataFrame, entities: DataFrame) -> DataFrame:
     """Each snapshot once (failed ones included) with its event count: 0 for an
     empty snapshot, null when decoding failed."""
     snaps = polls.dropDuplicates(["snapshot_id"])
-    ents = entities.dropDuplicates(["snapshot_id", "entity_index"])
-    counts = events_per_snapshot(ents)
+    counts = events_per_snapshot(entities)
     return (snaps.join(counts, "snapshot_id", "left")
             .withColumn("events", F.when(F.col("decode_error").isNull(),
                                          F.coalesce(F.col("events"), F.lit(0)))))

@@ -56,7 +56,8 @@ def ingest(warehouse: Warehouse, polls: DataFrame | None = None,
     """
     entity_rows, snapshots = [], []
     if polls is not None:
-        entity_rows.append(snapshot_entities(polls, entities))
+        # Copies from repeated snapshots need no removal before keep-latest.
+        entity_rows.append(snapshot_entities(polls, entities, distinct=False))
         snapshots.append(snapshot_event_counts(polls, entities).select(*_SNAPSHOT_COLUMNS))
     if raw_files is not None:
         decoded = decode_files(raw_files)

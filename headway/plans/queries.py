@@ -42,7 +42,7 @@ def delay_events(spark: SparkSession, root: str) -> DataFrame:
 def latest_stop_visits(spark: SparkSession, root: str, time_zone: str = "UTC") -> DataFrame:
     """The fact table: latest prediction per stop visit over all decoded snapshots."""
     polls, entities = decoded_snapshots(spark, root)
-    return ev.keep_latest(ev.delay_events(polls, entities, Thresholds(), time_zone))
+    return ev.latest_stop_visits(polls, entities, Thresholds(), time_zone)
 
 
 def flag_stale_snapshots(spark: SparkSession, root: str) -> DataFrame:
