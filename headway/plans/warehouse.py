@@ -150,7 +150,9 @@ class Warehouse:
             return 0, []
         current = self.table("stop_delay_events").where(F.col("service_date").isin(dates))
         merged = keep_latest(current.select(*S.FACT_COLUMNS).unionByName(batch))
-        self._overwrite_partitions("stop_delay_events", merged)
+        # Files sorted by route within each date let route filters skip row groups.
+        self._overwrite_partitions("stop_delay_events",
+                                   merged.sortWithinPartitions("service_date", "route_id"))
         return int(summary["n"]), dates
 
     def replace_facts(self, rows: DataFrame, dates: list) -> None:

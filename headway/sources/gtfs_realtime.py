@@ -17,7 +17,8 @@ from google.protobuf import descriptor_pb2, descriptor_pool, message_factory
 
 _PACKAGE = "transit_realtime"
 _INT32_MAX = 2**31 - 1
-_INT64_MAX = 2**63 - 1
+# Latest epoch second a timestamp can hold (9999-12-31 23:59:59 UTC).
+_EPOCH_MAX = 253402300799
 
 # Subset of the GTFS-Realtime schema: (field, number, type, label, message type).
 _MESSAGES = {
@@ -96,7 +97,10 @@ def _event(message, field: str):
     if not message.HasField(field):
         return None
     e = getattr(message, field)
-    return {"delay": _opt(e, "delay"), "time": _opt(e, "time")}
+    time = _opt(e, "time")
+    if time is not None and abs(time) > _EPOCH_MAX:
+        raise ValueError(f"{field} time out of range: {time}")
+    return {"delay": _opt(e, "delay"), "time": time}
 
 
 def _trip_update(tu) -> dict:
@@ -155,7 +159,7 @@ def _decode(feed_message, payload: bytes | None) -> dict:
         ]
         return {
             "gtfs_realtime_version": _opt(header, "gtfs_realtime_version"),
-            "header_timestamp": _checked(_opt(header, "timestamp"), _INT64_MAX, "timestamp"),
+            "header_timestamp": _checked(_opt(header, "timestamp"), _EPOCH_MAX, "timestamp"),
             "decode_error": None,
             "entity": entities,
         }

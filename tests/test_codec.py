@@ -77,3 +77,14 @@ def test_absent_fields_decode_to_null():
     u = tu["stop_time_update"][0]
     assert u["stop_sequence"] == 0 and u["arrival"] == {"delay": 0, "time": None}
     assert u["departure"] is None
+
+
+def test_out_of_range_time_fails_only_its_snapshot():
+    # Made-up arrival time far beyond any representable timestamp.
+    payload = encode_snapshot(1710000000, [{"entity_id": "a", "trip_update": {
+        "trip": {"trip_id": "T", "route_id": "1", "start_date": "20240311", "direction_id": None},
+        "vehicle": None,
+        "stop_time_update": [{"stop_sequence": 1, "stop_id": "S",
+                              "arrival": {"delay": None, "time": 10**15}, "departure": None}]}}])
+    row = decode_payload(payload)
+    assert row["decode_error"] and row["entity"] is None
