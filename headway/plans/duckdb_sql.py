@@ -8,8 +8,17 @@ Times are UTC wall clock; thresholds are -60 and 300 seconds.
 
 from __future__ import annotations
 
-# Stop-level delay events of decoded snapshots, before keep-latest.
-DELAY_EVENTS_SQL = """
+def _utc(epoch: str) -> str:
+    return f"(TIMESTAMP '1970-01-01 00:00:00' + to_seconds({epoch}))"
+
+
+def _zoned(zone: str):
+    return lambda epoch: f"timezone('{zone}', to_timestamp({epoch}))"
+
+
+def _delay_events(wall) -> str:
+    """Delay events with wall-clock times from `wall(epoch_sql)`."""
+    return f"""
 WITH polls AS (
   SELECT DISTINCT ON (snapshot_id) snapshot_id, file_path, observed_epoch, header_timestamp
   FROM feed_polls WHERE decode_error IS NULL
@@ -20,7 +29,7 @@ WITH polls AS (
   SELECT p.snapshot_id, p.file_path, p.observed_epoch, p.header_timestamp, e.entity_index,
          coalesce(e.trip_update.trip.trip_id, '') AS trip_id,
          e.trip_update.trip.route_id AS route_id,
-         CASE WHEN regexp_full_match(e.trip_update.trip.start_date, '[0-9]{8}')
+         CASE WHEN regexp_full_match(e.trip_update.trip.start_date, '[0-9]{{8}}')
               THEN CAST(try_strptime(e.trip_update.trip.start_date, '%Y%m%d') AS DATE) END
            AS service_date,
          TRY_CAST(e.trip_update.trip.direction_id AS TINYINT) AS direction_id,
@@ -34,7 +43,7 @@ WITH polls AS (
   SELECT *, unnest(range(len(updates))) AS update_index FROM valid
 ), stops AS (
   SELECT *, updates[update_index + 1] AS u,
-         TIMESTAMP '1970-01-01 00:00:00' + to_seconds(observed_epoch) AS observed_at
+         {wall("observed_epoch")} AS observed_at
   FROM exploded
 ), derived AS (
   SELECT snapshot_id, file_path, observed_epoch, entity_index,
@@ -42,10 +51,9 @@ WITH polls AS (
          u.stop_id AS stop_id, u.stop_sequence AS stop_sequence, service_date, route_id,
          direction_id, vehicle_id,
          u.arrival.delay AS arrival_delay, u.departure.delay AS departure_delay,
-         TIMESTAMP '1970-01-01 00:00:00' + to_seconds(u.arrival."time") AS predicted_arrival,
-         TIMESTAMP '1970-01-01 00:00:00' + to_seconds(u.departure."time") AS predicted_departure,
-         TIMESTAMP '1970-01-01 00:00:00' + to_seconds(coalesce(header_timestamp, 0))
-           AS feed_timestamp
+         {wall('u.arrival."time"')} AS predicted_arrival,
+         {wall('u.departure."time"')} AS predicted_departure,
+         {wall("coalesce(header_timestamp, 0)")} AS feed_timestamp
   FROM stops
   WHERE u.stop_id IS NOT NULL AND u.stop_id <> '' AND u.stop_sequence IS NOT NULL
 )
@@ -56,20 +64,28 @@ SELECT *,
 FROM derived
 """
 
+
+# Stop-level delay events of decoded snapshots, before keep-latest.
+DELAY_EVENTS_SQL = _delay_events(_utc)
+
 _FACT_COLUMNS = """trip_id, stop_id, stop_sequence, service_date, observed_at, observed_epoch,
        file_path, entity_index, update_index, route_id, direction_id, vehicle_id,
        arrival_delay, departure_delay, predicted_arrival, predicted_departure,
        feed_timestamp, hour_of_day, day_of_week, is_on_time"""
 
-# The fact table: latest event per stop visit.
-LATEST_STOP_VISITS_SQL = f"""
+def _latest(events_sql: str) -> str:
+    return f"""
 SELECT {_FACT_COLUMNS}
-FROM ({DELAY_EVENTS_SQL}) events
+FROM ({events_sql}) events
 QUALIFY row_number() OVER (
   PARTITION BY trip_id, stop_id, stop_sequence, service_date
   ORDER BY observed_epoch DESC, file_path DESC, entity_index DESC, update_index DESC) = 1
 """
 
+
+# The fact table: latest event per stop visit.
+LATEST_STOP_VISITS_SQL = _latest(DELAY_EVENTS_SQL)
+
 # Daily on-time performance per route over facts with an arrival delay.
 DAILY_ROUTE_SUMMARY_SQL = f"""
 SELECT service_date, route_id,
@@ -91,18 +107,25 @@ WHERE arrival_delay IS NOT NULL
 GROUP BY service_date, route_id
 """
 
-# Hourly on-time performance per route, by the stored hour of day.
-HOURLY_ROUTE_SUMMARY_SQL = f"""
+def _hourly(facts_sql: str) -> str:
+    return f"""
 SELECT service_date, route_id, hour_of_day,
        CAST(count(*) AS INTEGER) AS total_observations,
        CAST(count(*) FILTER (WHERE is_on_time) AS INTEGER) AS on_time_count,
        CAST(CAST(sum(arrival_delay) AS DOUBLE) / count(arrival_delay) AS FLOAT) AS avg_delay_seconds,
        CAST(100.0 * count(*) FILTER (WHERE is_on_time) / count(*) AS FLOAT) AS on_time_percentage
-FROM ({LATEST_STOP_VISITS_SQL}) facts
+FROM ({facts_sql}) facts
 WHERE arrival_delay IS NOT NULL
 GROUP BY service_date, route_id, hour_of_day
 """
 
+
+# Hourly on-time performance per route, by the stored hour of day.
+HOURLY_ROUTE_SUMMARY_SQL = _hourly(LATEST_STOP_VISITS_SQL)
+
+# The same with every wall-clock time in America/Toronto local time.
+HOURLY_ROUTE_SUMMARY_ZONED_SQL = _hourly(_latest(_delay_events(_zoned("America/Toronto"))))
+
 _OTP_MEASURES = """CAST(count(*) AS BIGINT) AS total_observations,
        CAST(count(*) FILTER (WHERE is_on_time) AS BIGINT) AS on_time_count,
        coalesce(100.0 * count(*) FILTER (WHERE is_on_time) / nullif(count(*), 0), 0.0)

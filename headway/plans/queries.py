@@ -113,17 +113,21 @@ def _warehouse(spark: SparkSession, purpose: str) -> Warehouse:
     return Warehouse(spark, new_run_folder(spark, purpose))
 
 
-def _with_decoded_facts(spark: SparkSession, root: str, purpose: str) -> Warehouse:
-    """A fresh warehouse whose fact table holds the decoded snapshots."""
+def _ingested(spark: SparkSession, root: str, purpose: str) -> tuple[Warehouse, dict]:
+    """A fresh warehouse whose fact table holds the decoded snapshots, and the
+    ingest report (with the service dates it wrote)."""
     wh = _warehouse(spark, purpose)
     polls, entities = decoded_snapshots(spark, root)
-    jobs.ingest(wh, polls, entities)
-    return wh
+    return wh, jobs.ingest(wh, polls, entities)
+
+
+def _with_decoded_facts(spark: SparkSession, root: str, purpose: str) -> Warehouse:
+    return _ingested(spark, root, purpose)[0]
 
 
 def _with_rollups(spark: SparkSession, root: str, purpose: str) -> Warehouse:
-    wh = _with_decoded_facts(spark, root, purpose)
-    jobs.run_rollups(wh, jobs.fact_dates(wh))
+    wh, report = _ingested(spark, root, purpose)
+    jobs.run_rollups(wh, report["dates"])
     return wh
 
 

@@ -17,6 +17,8 @@ CASES = [
      ["service_date", "route_id", "hour_of_day"], ()),
     ("hourly_route_summary_table", S.HOURLY_ROUTE_SUMMARY_SQL,
      ["service_date", "route_id", "hour_of_day"], ()),
+    ("hourly_route_summary_zoned", S.HOURLY_ROUTE_SUMMARY_ZONED_SQL,
+     ["service_date", "route_id", "hour_of_day"], ()),
     ("route_otp", S.ROUTE_OTP_SQL, ["route_id"], ()),
     ("route_otp_all_routes", S.ROUTE_OTP_ALL_ROUTES_SQL, ["route_id"], ()),
     ("flag_stale_snapshots", S.FLAG_STALE_SNAPSHOTS_SQL, ["snapshot_id"], ()),
