@@ -31,6 +31,7 @@ from headway.sources.raw_files import decode_snapshots
 from headway.sources.timetable import SPECS, TIMETABLE, read_timetable_csv
 
 _SNAPSHOT_COLUMNS = ["file_path", "observed_epoch", "header_timestamp", "decode_error", "events"]
+_HEADER_COLUMNS = ["file_path", "observed_epoch", "header_timestamp", "decode_error"]
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -54,13 +55,15 @@ def ingest(warehouse: Warehouse, polls: DataFrame | None = None,
     Returns counts (events in the batch, snapshots seen, stale snapshots,
     which are flagged and still ingested) and the service dates touched.
     """
-    entity_rows, snapshots = [], []
+    entity_rows, snapshots, headers = [], [], []
     if polls is not None:
+        headers.append(polls.dropDuplicates(["snapshot_id"]).select(*_HEADER_COLUMNS))
         # Copies from repeated snapshots need no removal before keep-latest.
         entity_rows.append(snapshot_entities(polls, entities, distinct=False))
         snapshots.append(snapshot_event_counts(polls, entities).select(*_SNAPSHOT_COLUMNS))
     if raw_files is not None:
         decoded = decode_files(raw_files)
+        headers.append(decoded.dropDuplicates(["file_path"]).select(*_HEADER_COLUMNS))
         entity_rows.append(decoded_entities(decoded))
         snapshots.append(decoded_snapshot_counts(decoded).select(*_SNAPSHOT_COLUMNS))
     if not entity_rows:
@@ -74,7 +77,7 @@ def ingest(warehouse: Warehouse, polls: DataFrame | None = None,
     snapshot_rows = _union(snapshots)
     warehouse.append_poll_log(poll_records(snapshot_rows, F.lit(process_ms)))
     age = F.col("observed_epoch") - F.col("header_timestamp")
-    health = snapshot_rows.agg(
+    health = _union(headers).agg(
         F.count(F.lit(1)).alias("snapshots"),
         F.count_if(F.col("decode_error").isNull() & (age > F.lit(max_age))).alias("stale")).first()
     return {"events": n_events, "snapshots": int(health["snapshots"]),
