@@ -48,9 +48,10 @@ def decode_files(files: DataFrame, path_column: str = "path") -> DataFrame:
 def ingest(warehouse: Warehouse, polls: DataFrame | None = None,
            entities: DataFrame | None = None, raw_files: DataFrame | None = None,
            thresholds: Thresholds = Thresholds(), time_zone: str = DEFAULT_TIME_ZONE,
-           max_age: int = MAX_FEED_AGE_SECONDS) -> dict:
+           max_age: int = MAX_FEED_AGE_SECONDS, append: bool = False) -> dict:
     """Ingest decoded snapshots (polls + entities) and/or raw files (path,
-    payload): upsert the fact table and append the poll log.
+    payload): upsert the fact table (or, with `append`, add the batch to the
+    fact log for merge-on-read) and append the poll log.
 
     Returns counts (events in the batch, snapshots seen, stale snapshots,
     which are flagged and still ingested) and the service dates touched.
@@ -71,7 +72,8 @@ def ingest(warehouse: Warehouse, polls: DataFrame | None = None,
 
     started = time.monotonic()
     events = flatten_events(_union(entity_rows), thresholds, time_zone)
-    n_events, dates = warehouse.upsert_facts(events)
+    write = warehouse.append_facts if append else warehouse.upsert_facts
+    n_events, dates = write(events)
     process_ms = int((time.monotonic() - started) * 1000)
 
     snapshot_rows = _union(snapshots)

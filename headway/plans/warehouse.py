@@ -5,7 +5,9 @@ table and both rollups partitioned by service_date, the poll log, the raw
 archive partitioned by archive_date, and six timetable tables. Writes:
 
 * facts are upserted by stop visit, rewriting only the service-date
-  partitions a batch touches (dynamic partition overwrite);
+  partitions a batch touches (dynamic partition overwrite), or appended to a
+  fact log that readers merge on read and compaction folds in later, so a
+  frequent micro-batch costs its own size rather than its dates' size;
 * rollup dates are replaced, and a requested date with no rows is emptied;
 * the poll log is appended, skipping snapshots already logged, with ids
   continuing from the previous maximum;
@@ -36,6 +38,8 @@ ARCHIVE = T.StructType([
 # name -> (schema, partition column or None, extra table options)
 TABLES: dict[str, tuple[T.StructType, str | None, dict[str, str]]] = {
     "stop_delay_events": (S.STOP_DELAY_EVENTS, "service_date", {}),
+    # Appended fact rows not yet folded into stop_delay_events.
+    "fact_log": (S.STOP_DELAY_EVENTS, "service_date", {}),
     "daily_route_summary": (S.DAILY_ROUTE_SUMMARY, "service_date", {}),
     "hourly_route_summary": (S.HOURLY_ROUTE_SUMMARY, "service_date", {}),
     "poll_log": (S.POLL_LOG, None, {}),
@@ -131,36 +135,75 @@ class Warehouse:
 
     # -- facts -------------------------------------------------------------------------
 
-    def upsert_facts(self, events: DataFrame) -> tuple[int, list]:
-        """Insert or replace whole fact rows by stop visit; returns the batch's
-        event count and the service dates it touched.
-
-        The batch is staged once in the checkpoint folder (cutting its
-        lineage), then the touched service dates are read back, merged with it
-        and rewritten; other dates are not touched. Keeping the greatest
-        (observed_epoch, file_path, entity_index, update_index) per visit
-        makes the result independent of batch order and of replays.
-        """
+    def _stage(self, events: DataFrame) -> tuple[DataFrame, int, list]:
+        """Write a batch once to the checkpoint folder (cutting its lineage);
+        return it with its row count and service dates."""
         ensure_checkpoint_dir(self.spark)
         batch = events.select(*S.FACT_COLUMNS).checkpoint(eager=True)
         summary = batch.agg(F.count(F.lit(1)).alias("n"),
                             F.collect_set("service_date").alias("dates")).first()
-        dates = sorted(summary["dates"] or [])
-        if not dates:
-            return 0, []
+        return batch, int(summary["n"]), sorted(summary["dates"] or [])
+
+    def _merge_into_base(self, extra: DataFrame, dates: list) -> None:
+        """Rewrite the base partitions of `dates` as keep-latest over their
+        current rows and `extra`."""
         current = self.table("stop_delay_events").where(F.col("service_date").isin(dates))
-        merged = keep_latest(current.select(*S.FACT_COLUMNS).unionByName(batch))
+        merged = keep_latest(current.select(*S.FACT_COLUMNS).unionByName(extra))
         # Files sorted by route within each date let route filters skip row groups.
         self._overwrite_partitions("stop_delay_events",
                                    merged.sortWithinPartitions("service_date", "route_id"))
-        return int(summary["n"]), dates
+
+    def upsert_facts(self, events: DataFrame) -> tuple[int, list]:
+        """Insert or replace whole fact rows by stop visit; returns the batch's
+        event count and the service dates it touched.
+
+        The staged batch is merged with the touched service dates, which are
+        rewritten; other dates are not touched. Keeping the greatest
+        (observed_epoch, file_path, entity_index, update_index) per visit
+        makes the result independent of batch order and of replays.
+        """
+        batch, n, dates = self._stage(events)
+        if dates:
+            self._merge_into_base(batch, dates)
+        return n, dates
+
+    def append_facts(self, events: DataFrame) -> tuple[int, list]:
+        """Append a batch to the fact log; readers see it at once through
+        facts(). A replayed batch adds identical rows, which keep-latest
+        resolves, so replays do not change the facts."""
+        batch, n, dates = self._stage(events)
+        if dates:
+            batch.select(*self._columns("fact_log")).write.insertInto(self.name("fact_log"))
+        return n, dates
+
+    def compact_facts(self) -> list:
+        """Fold the fact log into the base table, date by touched date, then
+        empty those log partitions. Returns the dates compacted. Until the
+        log is emptied, readers still merge it, so a crash in between loses
+        nothing."""
+        log = self.table("fact_log")
+        dates = sorted(r[0] for r in log.select("service_date").distinct().collect())
+        if not dates:
+            return []
+        pending = log.where(F.col("service_date").isin(dates)).select(*S.FACT_COLUMNS)
+        self._merge_into_base(pending, dates)
+        for day in dates:
+            self._empty_partition("fact_log", "service_date", day)
+        return dates
 
     def replace_facts(self, rows: DataFrame, dates: list) -> None:
         """Make `rows` the complete content of the fact table for `dates`."""
         self.replace_dates("stop_delay_events", rows.select(*S.FACT_COLUMNS), dates)
 
     def facts(self) -> DataFrame:
-        return self.table("stop_delay_events").select(*S.FACT_COLUMNS)
+        """The fact table as readers see it: the base table, merged on read
+        with any rows still in the fact log. Date filters reach both scans
+        (service_date is part of the keep-latest key)."""
+        base = self.table("stop_delay_events").select(*S.FACT_COLUMNS)
+        log = self.table("fact_log").select(*S.FACT_COLUMNS)
+        if not log.limit(1).count():
+            return base
+        return keep_latest(base.unionByName(log))
 
     # -- rollups -----------------------------------------------------------------------
 

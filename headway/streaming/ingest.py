@@ -109,13 +109,20 @@ def _persisted(handler: Callable[[DataFrame, int], None]) -> Callable[[DataFrame
 
 def stream_ingest(spark: SparkSession, landing: str, warehouse: Warehouse, checkpoint: str,
                   files_per_batch: int | None = None, available_now: bool = False,
-                  rollups: bool = False) -> StreamingQuery:
+                  rollups: bool = False, compact_every: int | None = None) -> StreamingQuery:
     """Upsert facts and append poll log rows for every micro-batch of decoded
     snapshots; with `rollups`, re-aggregate the service dates each batch
-    touched from the whole fact table."""
+    touched from the whole fact table.
+
+    With `compact_every` = k, micro-batches append to the fact log instead
+    of rewriting their dates, and every k-th batch folds the log into the
+    base table: per-batch cost then follows the batch, not the day.
+    """
     def handle(batch: DataFrame, batch_id: int) -> None:
         polls, entities = unnest_snapshots(batch)
-        result = jobs.ingest(warehouse, polls, entities)
+        result = jobs.ingest(warehouse, polls, entities, append=bool(compact_every))
+        if compact_every and batch_id % compact_every == compact_every - 1:
+            warehouse.compact_facts()
         if rollups:
             jobs.run_rollups(warehouse, result["dates"])
 

@@ -76,3 +76,22 @@ def test_poll_log_skips_logged_snapshots(spark, scratch):
     rows = wh.table("poll_log").orderBy("poll_id").collect()
     assert [r.poll_id for r in rows] == [1, 2, 3]
     assert [r.trip_updates_count for r in rows] == [2, 1, 1]
+
+
+def test_appended_facts_merge_on_read_and_compact(spark, scratch):
+    snaps = _snapshots(spark)
+    first_two = Warehouse(spark, f"{scratch}/first_two")
+    jobs.ingest(first_two, *frames(spark, snaps[:2]))
+    upserted = Warehouse(spark, f"{scratch}/upserted")
+    jobs.ingest(upserted, *frames(spark, snaps))
+    logged = Warehouse(spark, f"{scratch}/logged")
+    for part in ([snaps[1]], [snaps[0]], [snaps[1]]):
+        jobs.ingest(logged, *frames(spark, part), append=True)
+    assert _facts(logged) == _facts(first_two)
+    assert logged.compact_facts() == [dt.date(2024, 3, 5)]
+    assert logged.table("fact_log").count() == 0
+    jobs.ingest(logged, *frames(spark, [snaps[2]]), append=True)
+    assert _facts(logged) == _facts(upserted)
+    report = {r.date: r.daily_route_summaries for r in
+              jobs.backfill_rollups(logged, dt.date(2024, 3, 5), dt.date(2024, 3, 6)).collect()}
+    assert report == {dt.date(2024, 3, 5): 1, dt.date(2024, 3, 6): 1}
