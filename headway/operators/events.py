@@ -66,12 +66,10 @@ def snapshot_entities(polls: DataFrame, entities: DataFrame, distinct: bool = Tr
 
 
 def decoded_entities(decoded: DataFrame) -> DataFrame:
-    """Entity rows of snapshots decoded from raw payloads (one row per file),
-    in the same shape as snapshot_entities. Files that failed to decode yield
-    nothing; a file landed twice counts once."""
-    ok = (decoded.where(F.col("decode_error").isNull())
-          .dropDuplicates(["file_path"]))
-    rows = ok.select(
+    """Entity rows of snapshots decoded from raw payloads (one row per file,
+    as decode_snapshots returns them), in the same shape as
+    snapshot_entities. Files that failed to decode yield nothing."""
+    rows = decoded.where(F.col("decode_error").isNull()).select(
         F.lit(None).cast("bigint").alias("snapshot_id"), "file_path", "observed_epoch",
         "header_timestamp", F.explode("entity").alias("e"))
     return (rows.select("snapshot_id", "file_path", "observed_epoch", "header_timestamp",

@@ -103,14 +103,15 @@ def feed_health_daily(polls: DataFrame, entities: DataFrame,
 
 
 def decoded_snapshot_counts(decoded: DataFrame) -> DataFrame:
-    """Snapshots decoded from raw files with their event counts, in the shape
-    of snapshot_event_counts, computed per row from the entity array."""
+    """Snapshots decoded from raw files (one row per file) with their event
+    counts, in the shape of snapshot_event_counts, computed per row from the
+    entity array without a shuffle."""
     from headway.sources.raw_files import decoded_polls
 
     per_entity = F.transform(F.col("entity"),
                              lambda e: _valid_stop_count(e.getField("trip_update")))
     events = F.aggregate(per_entity, F.lit(0).cast("bigint"), lambda acc, x: acc + x)
-    counted = decoded.dropDuplicates(["file_path"]).withColumn(
+    counted = decoded.withColumn(
         "events", F.when(F.col("decode_error").isNull(),
                          F.coalesce(events, F.lit(0).cast("bigint"))))
     return decoded_polls(counted, "events")

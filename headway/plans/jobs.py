@@ -38,20 +38,23 @@ def _union(frames: list[DataFrame]) -> DataFrame:
     return reduce(lambda a, b: a.unionByName(b), frames)
 
 
-def decode_files(files: DataFrame, path_column: str = "path") -> DataFrame:
+def decode_files(files: DataFrame, path_column: str = "path", distinct: bool = True) -> DataFrame:
     """Decode raw files once and keep the result in the checkpoint folder, so
     events and poll records read it without decoding twice."""
     ensure_checkpoint_dir(files.sparkSession)
-    return decode_snapshots(files, path_column).checkpoint(eager=True)
+    return decode_snapshots(files, path_column, distinct).checkpoint(eager=True)
 
 
 def ingest(warehouse: Warehouse, polls: DataFrame | None = None,
            entities: DataFrame | None = None, raw_files: DataFrame | None = None,
            thresholds: Thresholds = Thresholds(), time_zone: str = DEFAULT_TIME_ZONE,
-           max_age: int = MAX_FEED_AGE_SECONDS, append: bool = False) -> dict:
+           max_age: int = MAX_FEED_AGE_SECONDS, append: bool = False,
+           unique_files: bool = False) -> dict:
     """Ingest decoded snapshots (polls + entities) and/or raw files (path,
     payload): upsert the fact table (or, with `append`, add the batch to the
-    fact log for merge-on-read) and append the poll log.
+    fact log for merge-on-read) and append the poll log. `unique_files`
+    says raw files come one row per path (a file listing), so copies need
+    not be removed.
 
     Returns counts (events in the batch, snapshots seen, stale snapshots,
     which are flagged and still ingested) and the service dates touched.
@@ -63,8 +66,8 @@ def ingest(warehouse: Warehouse, polls: DataFrame | None = None,
         entity_rows.append(snapshot_entities(polls, entities, distinct=False))
         snapshots.append(snapshot_event_counts(polls, entities).select(*_SNAPSHOT_COLUMNS))
     if raw_files is not None:
-        decoded = decode_files(raw_files)
-        headers.append(decoded.dropDuplicates(["file_path"]).select(*_HEADER_COLUMNS))
+        decoded = decode_files(raw_files, distinct=not unique_files)
+        headers.append(decoded.select(*_HEADER_COLUMNS))
         entity_rows.append(decoded_entities(decoded))
         snapshots.append(decoded_snapshot_counts(decoded).select(*_SNAPSHOT_COLUMNS))
     if not entity_rows:

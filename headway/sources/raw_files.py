@@ -90,14 +90,18 @@ def _decoder_for(arrow_schema: pa.Schema, make_decoder) -> Callable:
     return decode_batches
 
 
-def decode_snapshots(files: DataFrame, path_column: str = "path") -> DataFrame:
+def decode_snapshots(files: DataFrame, path_column: str = "path",
+                     distinct: bool = True) -> DataFrame:
     """Decode raw payloads, one output row per file (DECODED_SNAPSHOT).
 
     Input needs `path_column` and `payload`; observed_epoch is taken from
-    the file name. Copies of a file (same path) are decoded once. Corrupt
-    files become rows with `decode_error` set; they never fail the job.
+    the file name. With `distinct`, copies of a file (same path) are decoded
+    once, at the cost of shuffling payloads; a file listing already has one
+    row per path and passes distinct=False. Corrupt files become rows with
+    `decode_error` set; they never fail the job.
     """
-    prepared = (files.dropDuplicates([path_column])
+    unique = files.dropDuplicates([path_column]) if distinct else files
+    prepared = (unique
                 .select(F.col(path_column).alias("file_path"),
                         name_epoch(F.col(path_column)).alias("observed_epoch"),
                         "payload"))

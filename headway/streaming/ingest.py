@@ -135,7 +135,8 @@ def stream_raw_ingest(spark: SparkSession, root: str, warehouse: Warehouse, chec
                       available_now: bool = False) -> StreamingQuery:
     """Decode, upsert and log raw files as they land."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        jobs.ingest(warehouse, raw_files=batch)
+        # The file source delivers each path once: no copies to remove.
+        jobs.ingest(warehouse, raw_files=batch, unique_files=True)
 
     return _start(read_raw_files(spark, root, files_per_batch), handle, checkpoint,
                   available_now, "headway_raw_ingest")
