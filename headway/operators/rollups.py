@@ -25,7 +25,8 @@ QUANTILE_ACCURACY = 10000
 
 
 def _percentage(on_time: Column, total: Column) -> Column:
-    return on_time.cast("double") / total.cast("double") * F.lit(100.0)
+    """100 * on_time / total, in that order, in double precision."""
+    return F.lit(100.0) * on_time.cast("double") / total.cast("double")
 
 
 def with_arrival_delay(facts: DataFrame) -> DataFrame:
@@ -150,8 +151,8 @@ def _otp_shape(g: DataFrame, route: Column) -> DataFrame:
         route.alias("route_id"),
         n.cast("bigint").alias("total_observations"),
         F.coalesce(F.col("on_time"), F.lit(0)).cast("bigint").alias("on_time_count"),
-        F.coalesce(F.try_divide(F.col("on_time").cast("double"), n.cast("double"))
-                   * F.lit(100.0), F.lit(0.0)).alias("on_time_percentage"),
+        F.coalesce(F.try_divide(F.lit(100.0) * F.col("on_time").cast("double"),
+                                n.cast("double")), F.lit(0.0)).alias("on_time_percentage"),
         F.col("mean").cast("double").alias("avg_delay_seconds"),
         F.col("q")[0].cast("double").alias("median_delay_seconds"),
         F.col("q")[1].cast("double").alias("p95_delay_seconds"),
