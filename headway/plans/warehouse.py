@@ -232,10 +232,24 @@ class Warehouse:
 
     def append_poll_log(self, records: DataFrame) -> None:
         """Append poll records not yet logged (by file_path), numbered after
-        the current maximum in poll order. Replays add nothing."""
+        the current maximum in poll order. Replays add nothing.
+
+        The batch is staged first; a logged copy of a snapshot has the same
+        poll time, so only log rows inside the batch's poll-time window are
+        compared (row groups outside it are skipped by their statistics), and
+        the running maximum id comes from Parquet footers.
+        """
+        ensure_checkpoint_dir(self.spark)
+        staged = records.dropDuplicates(["file_path"]).checkpoint(eager=True)
+        # Bounds travel as text so the wall-clock values stay zone-free.
+        window = staged.agg(F.min("polled_at").cast("string").alias("lo"),
+                            F.max("polled_at").cast("string").alias("hi")).first()
+        if window["lo"] is None:
+            return
         logged = self.table("poll_log")
-        fresh = (records.join(logged.select("file_path"), "file_path", "left_anti")
-                 .dropDuplicates(["file_path"]))
+        same_time = logged.where(F.col("polled_at").between(
+            F.lit(window["lo"]).cast("timestamp_ntz"), F.lit(window["hi"]).cast("timestamp_ntz")))
+        fresh = staged.join(same_time.select("file_path"), "file_path", "left_anti")
         previous = logged.agg(F.max("poll_id")).first()[0] or 0
         numbered = number_polls(fresh, first=previous + 1)
         numbered.select(*self._columns("poll_log")).write.insertInto(self.name("poll_log"))
