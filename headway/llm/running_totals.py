@@ -20,8 +20,9 @@ def total_before(rows: DataFrame, group: str, order: list[str], value: str, name
     spark = rows.sparkSession
     ensure_checkpoint_dir(spark)
     parts = int(spark.conf.get("spark.sql.shuffle.partitions"))
-    # Partition bounds come from a sample; the checkpoint fixes them for both uses below.
-    ranged = (rows.repartitionByRange(parts, group, *order)
+    # Range partitioning reads its input twice, first for a sample. The second
+    # checkpoint fixes the bounds for both uses below.
+    ranged = (rows.checkpoint().repartitionByRange(parts, group, *order)
               .withColumn("_part", F.spark_partition_id()).checkpoint())
     sums = ranged.groupBy(group, "_part").agg(F.sum(value).alias("_sum"))
     earlier = Window.partitionBy(group).orderBy("_part").rowsBetween(Window.unboundedPreceding, -1)
