@@ -32,7 +32,7 @@ def format_conversations(turns: DataFrame, learn_role: str = "assistant") -> Dat
     `segments` cuts `formatted` into stretches with a flag `loss`: true for
     the texts of `learn_role`, false for marks and all other texts. `turns`
     has conv_id, turn, role and text; turns come in the order of turn, then
-    role and text. Null roles and texts read as empty; repeated rows are
+    role and text, null first. Null roles and texts read as empty; repeated rows are
     turns of their own.
     """
     rows = turns.select("conv_id", F.struct(

@@ -16,7 +16,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
-from headway.llm.words import mix
+from headway.llm.words import bounded_batches, mix
 
 _PRIME = np.uint64((1 << 31) - 1)
 _BASES = (1_000_003, 48_271_213)  # two hashes of 31 bits each
@@ -99,7 +99,7 @@ def add_fingerprints(rows: DataFrame, texts: dict[str, str], common_start: tuple
         added.append(T.StructField(common_start[2], T.LongType()))
 
     def hashed(batches):
-        for batch in batches:
+        for batch in bounded_batches(batches, next(iter(texts))):
             out = {name: [] for name in texts.values()}
             agree = []
             known: dict[str, tuple[PrefixHashes, str]] = {}  # neighbouring rows often share a text

@@ -17,17 +17,16 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from headway.llm.recurrent import ByteLabeller
-from headway.llm.words import hash_spans, text_bytes, text_slices, word_spans
+from headway.llm.words import bounded_batches, hash_spans, text_bytes, text_slices, word_spans, worker_cache
 
 UNKNOWN = "und"
 LONGEST = 20  # bytes read at a time; longer words are read in parts
-_PORTION = 4 << 20  # bytes of text whose words are looked at together
 
 
 class SeenWords:
     """What the network said of words it has read before, by their hash."""
 
-    def __init__(self, labels: int, most: int = 1_500_000):
+    def __init__(self, labels: int, most: int = 1_000_000):
         self._most, self._labels = most, labels
         self._forget()
 
@@ -52,9 +51,6 @@ class SeenWords:
         return values
 
 
-_seen: dict[str, SeenWords] = {}  # of the worker's latest model
-
-
 @dataclass
 class LanguageModel:
     languages: list[str]
@@ -62,10 +58,7 @@ class LanguageModel:
     name: str = ""
 
     def seen(self) -> SeenWords:
-        if self.name not in _seen:
-            _seen.clear()
-            _seen[self.name] = SeenWords(len(self.languages))
-        return _seen[self.name]
+        return worker_cache(self.name, lambda: SeenWords(len(self.languages)))
 
 
 def _pieces(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
@@ -118,7 +111,7 @@ def _text_scores(model: LanguageModel, column: pa.Array) -> np.ndarray:
     """Mean log probability of each language over all bytes of each text."""
     data, offsets = text_bytes(column)
     scores = np.zeros((len(offsets) - 1, len(model.languages)))
-    for at, end in text_slices(offsets, _PORTION):
+    for at, end in text_slices(offsets):
         part, bounds = data[offsets[at]:offsets[end]], offsets[at:end + 1] - offsets[at]
         starts, ends = _pieces(part, bounds)
         if not len(starts):
@@ -150,7 +143,7 @@ def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
     schema = docs.withColumns({"lang_pred": F.lit(""), "score": F.lit(0.0)}).schema
 
     def label(batches):
-        for batch in batches:
+        for batch in bounded_batches(batches):
             means = _text_scores(model, batch["text"])
             best = means.argmax(1)
             score = 1 / np.exp(means - means.max(1, keepdims=True)).sum(1)

@@ -22,6 +22,7 @@ from pyspark.sql import functions as F
 
 from headway.llm.running_totals import total_before
 from headway.llm.tokens import token_bytes
+from headway.llm.words import bounded_batches
 
 _PIECES = "doc_id bigint, piece int, start bigint, length bigint, ids_crc32 bigint"
 
@@ -40,7 +41,7 @@ def tokenize_pieces(docs: DataFrame, vocabulary: str, capacity: int = 1024, end_
 
     def cut(batches):
         encode = token_bytes(vocabulary).of_text
-        for batch in batches:
+        for batch in bounded_batches(batches):
             rows = []
             for doc_id, text in zip(batch["doc_id"].to_pylist(), batch["text"]):
                 ids = encode(text.as_py() or "") + end

@@ -19,7 +19,7 @@ from pyspark.sql import functions as F
 
 from headway.llm.components import connected_components
 from headway.llm.joins import join_measured
-from headway.llm.words import hash_words, mix, run_hashes
+from headway.llm.words import bounded_batches, hash_words, mix, run_hashes
 from headway.session import ensure_checkpoint_dir
 
 WORDS = 5
@@ -46,7 +46,7 @@ def shingle_sets(texts: pa.ChunkedArray) -> list[np.ndarray]:
 
 
 def _signatures(batches):
-    for batch in batches:
+    for batch in bounded_batches(batches):
         sets = shingle_sets(pa.chunked_array([batch["text"]]))
         sizes = np.array([len(s) for s in sets], dtype=np.int64)
         filled = np.flatnonzero(sizes)
@@ -66,7 +66,7 @@ def _signatures(batches):
 
 
 def _send_sets(batches):
-    for batch in batches:
+    for batch in bounded_batches(batches):
         sets = [s.view(np.int64) for s in shingle_sets(pa.chunked_array([batch["text"]]))]
         yield pa.RecordBatch.from_arrays([batch["loose"], batch["cell"], batch["doc_id"], pa.array(sets, pa.list_(pa.int64()))],
                                          ["loose", "cell", "doc_id", "shingles"])

@@ -12,13 +12,14 @@ from __future__ import annotations
 
 import json
 import re
-from functools import lru_cache
 
 import numpy as np
 
+from headway.llm.words import worker_cache
+
 _SPLIT = r"""'s|'t|'re|'ve|'m|'ll|'d| ?\p{L}+| ?\p{N}+| ?[^\s\p{L}\p{N}]+|\s+(?!\S)|\s+"""
 _SPACES_IN_A_ROW = re.compile(r"\s\s")
-_MOST_PIECES = 600_000  # kept by a worker; about 130 MB
+_MOST_PIECES = 400_000  # kept by a worker; about 90 MB
 
 
 def _byte_of_character() -> dict[str, int]:
@@ -67,7 +68,6 @@ class TokenBytes(dict):
         return head + b"".join(map(self.__getitem__, rest))
 
 
-@lru_cache(maxsize=2)
 def token_bytes(vocabulary: str) -> TokenBytes:
     """The worker's one encoder for this vocabulary."""
-    return TokenBytes(vocabulary)
+    return worker_cache(("tokens", hash(vocabulary)), lambda: TokenBytes(vocabulary))

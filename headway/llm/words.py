@@ -13,9 +13,22 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
+import pyarrow.compute as pc
 
 _BASE = 0x9E3779B97F4A7C15 | 3  # odd, so that it has an inverse modulo 2^64
-_SLICE_BYTES = 1 << 21  # text hashed at a time, which bounds the scratch arrays
+_SLICE_BYTES = (1 << 20) - 2  # text hashed at a time, which bounds the scratch arrays and tables
+
+
+_kept: dict = {}
+
+
+def worker_cache(key, make):
+    """An object that a Python worker keeps between tasks. Only the latest key's
+    is kept, so that operators don't add up in a worker that serves several."""
+    if key not in _kept:
+        _kept.clear()
+        _kept[key] = make()
+    return _kept[key]
 
 
 def mix(x: np.ndarray) -> np.ndarray:
@@ -76,6 +89,14 @@ def text_slices(offsets: np.ndarray, most_bytes: int = _SLICE_BYTES):
         at = end
 
 
+def bounded_batches(batches, column: str = "text", most_bytes: int = 4 * _SLICE_BYTES):
+    """Cut record batches so that each has little text or one row, which bounds a worker's memory."""
+    for batch in batches:
+        lengths = pc.fill_null(pc.binary_length(batch[column]), 0).to_numpy(zero_copy_only=False)
+        for at, end in text_slices(np.concatenate([[0], np.cumsum(lengths, dtype=np.int64)]), most_bytes):
+            yield batch.slice(at, end - at)
+
+
 def word_spans(data: np.ndarray, bounds: np.ndarray) -> tuple[np.ndarray, np.ndarray]:
     """Where the words of texts begin and end in their bytes; texts begin and end at `bounds`."""
     space = _IS_SPACE[data]
