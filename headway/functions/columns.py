@@ -75,7 +75,10 @@ def calendar_flag(text: Column) -> Column:
 
 def name_epoch(path: Column) -> Column:
     """Observation epoch encoded in a landed file name
-    `trip_updates_YYYYMMDD_HHMMSS.pb.gz`, read as UTC wall time."""
-    stamp = F.regexp_extract(path, r"trip_updates_([0-9]{8}_[0-9]{6})\.pb\.gz$", 1)
-    wall = F.to_timestamp_ntz(F.when(stamp != "", stamp), F.lit("yyyyMMdd_HHmmss"))
-    return F.timestamp_diff("SECOND", _unix_epoch(), wall)
+    `trip_updates_YYYYMMDD_HHMMSS.pb.gz`, read as UTC wall time; null when
+    the name holds no such time, or one that does not exist."""
+    name = r"trip_updates_([0-9]{8})_([01][0-9]|2[0-3])([0-5][0-9])([0-5][0-9])\.pb\.gz$"
+    part = lambda i: F.regexp_extract(path, name, i)
+    days = F.unix_date(F.try_to_date(F.nullif(part(1), F.lit("")), "yyyyMMdd")).cast("bigint")
+    number = lambda i: part(i).try_cast("int")
+    return days * 86400 + number(2) * 3600 + number(3) * 60 + number(4)

@@ -54,6 +54,22 @@ def daily_route_summary(facts: DataFrame, thresholds: Thresholds = Thresholds())
     return _daily_shape(g)
 
 
+def stop_otp_daily(facts: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
+    """Per service date and stop, over all routes: counts, delay statistics
+    and on-time percentage of facts with an arrival delay."""
+    delay = F.col("arrival_delay")
+    total = F.count(F.lit(1))
+    quantile = lambda q: F.percentile(delay, q).cast("float")
+    return with_arrival_delay(facts).groupBy("service_date", "stop_id").agg(
+        total.cast("int").alias("total_observations"),
+        F.count_if(F.col("is_on_time")).cast("int").alias("on_time_count"),
+        F.count_if(delay < F.lit(thresholds.early)).cast("int").alias("early_count"),
+        F.count_if(delay > F.lit(thresholds.late)).cast("int").alias("late_count"),
+        F.avg(delay).cast("float").alias("avg_delay_seconds"),
+        quantile(0.5).alias("median_delay_seconds"), quantile(0.95).alias("p95_delay_seconds"),
+        _percentage(F.count_if(F.col("is_on_time")), total).cast("float").alias("on_time_percentage"))
+
+
 def _daily_shape(g: DataFrame) -> DataFrame:
     return g.select(
         "service_date", "route_id",

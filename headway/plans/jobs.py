@@ -10,7 +10,8 @@ import datetime as dt
 import time
 from functools import reduce
 
-from pyspark.errors import AnalysisException
+from py4j.protocol import Py4JJavaError
+from pyspark.errors import PySparkException
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
@@ -31,7 +32,6 @@ from headway.sources.raw_files import decode_snapshots
 from headway.sources.timetable import SPECS, TIMETABLE, read_timetable_csv
 
 _SNAPSHOT_COLUMNS = ["file_path", "observed_epoch", "header_timestamp", "decode_error", "events"]
-_HEADER_COLUMNS = ["file_path", "observed_epoch", "header_timestamp", "decode_error"]
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -59,33 +59,33 @@ def ingest(warehouse: Warehouse, polls: DataFrame | None = None,
     Returns counts (events in the batch, snapshots seen, stale snapshots,
     which are flagged and still ingested) and the service dates touched.
     """
-    entity_rows, snapshots, headers = [], [], []
+    entity_rows, snapshots = [], []
     if polls is not None:
-        headers.append(polls.dropDuplicates(["snapshot_id"]).select(*_HEADER_COLUMNS))
         # Copies from repeated snapshots need no removal before keep-latest.
         entity_rows.append(snapshot_entities(polls, entities, distinct=False))
         snapshots.append(snapshot_event_counts(polls, entities).select(*_SNAPSHOT_COLUMNS))
     if raw_files is not None:
         decoded = decode_files(raw_files, distinct=not unique_files)
-        headers.append(decoded.select(*_HEADER_COLUMNS))
         entity_rows.append(decoded_entities(decoded))
         snapshots.append(decoded_snapshot_counts(decoded).select(*_SNAPSHOT_COLUMNS))
     if not entity_rows:
         return {"events": 0, "snapshots": 0, "stale_snapshots": 0, "dates": []}
 
     started = time.monotonic()
-    events = flatten_events(_union(entity_rows), thresholds, time_zone)
+    # Only the latest prediction of each stop visit is staged and merged.
+    events = keep_latest(flatten_events(_union(entity_rows), thresholds, time_zone))
     write = warehouse.append_facts if append else warehouse.upsert_facts
-    n_events, dates = write(events)
+    _, dates = write(events)
     process_ms = int((time.monotonic() - started) * 1000)
 
-    snapshot_rows = _union(snapshots)
+    ensure_checkpoint_dir(warehouse.spark)
+    snapshot_rows = _union(snapshots).checkpoint(eager=True)
     warehouse.append_poll_log(poll_records(snapshot_rows, F.lit(process_ms)))
     age = F.col("observed_epoch") - F.col("header_timestamp")
-    health = _union(headers).agg(
-        F.count(F.lit(1)).alias("snapshots"),
+    health = snapshot_rows.agg(
+        F.count(F.lit(1)).alias("snapshots"), F.coalesce(F.sum("events"), F.lit(0)).alias("events"),
         F.count_if(F.col("decode_error").isNull() & (age > F.lit(max_age))).alias("stale")).first()
-    return {"events": n_events, "snapshots": int(health["snapshots"]),
+    return {"events": int(health["events"]), "snapshots": int(health["snapshots"]),
             "stale_snapshots": int(health["stale"]), "dates": dates}
 
 
@@ -105,8 +105,9 @@ def rebuild_from_archive(warehouse: Warehouse, archived: DataFrame,
 # -- rollups -----------------------------------------------------------------------------
 
 
-def yesterday() -> dt.date:
-    return dt.date.today() - dt.timedelta(days=1)
+def yesterday(now: dt.datetime | None = None) -> dt.date:
+    """The UTC date before `now` (default: the present)."""
+    return (now or dt.datetime.now(dt.timezone.utc)).astimezone(dt.timezone.utc).date() - dt.timedelta(days=1)
 
 
 def _dates(start: dt.date, end: dt.date) -> list[dt.date]:
@@ -195,7 +196,10 @@ def load_table(warehouse: Warehouse, table: str, text: DataFrame) -> int | None:
     full. Returns the rows written, or None when validation failed (the old
     content stays)."""
     spec = SPECS[table]
-    typed = spec.typed(text)
+    # Read every typed column now: a line that cannot be read fails here, not
+    # during the write.
+    ensure_checkpoint_dir(warehouse.spark)
+    typed = spec.typed(text).checkpoint(eager=True)
     if sum(violations(check_table(table, typed, timetable_constraints(table))).values()):
         return None
     warehouse.replace_table(table, typed.select(*spec.columns))
@@ -218,8 +222,8 @@ def load_timetable(warehouse: Warehouse, folder: str) -> tuple[DataFrame, dict[s
             continue
         try:
             n = load_table(warehouse, spec.table, read_timetable_csv(spark, path))
-        except AnalysisException as exc:  # a selected column is absent from the header
-            skipped[spec.table] = f"unreadable: {exc.getMessage() if hasattr(exc, 'getMessage') else exc}"
+        except (PySparkException, Py4JJavaError) as exc:  # a column is missing or a line is malformed
+            skipped[spec.table] = f"unreadable: {str(exc).splitlines()[0]}"
             continue
         if n is None:
             skipped[spec.table] = "validation failed"

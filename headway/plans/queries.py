@@ -52,9 +52,11 @@ def flag_stale_snapshots(spark: SparkSession, root: str) -> DataFrame:
 
 
 def poll_log(spark: SparkSession, root: str) -> DataFrame:
-    """Feed health log of the decoded snapshots, numbered in poll order."""
+    """Feed health log of the decoded snapshots, appended to its table and read back."""
     polls, entities = decoded_snapshots(spark, root)
-    return health.poll_log(polls, entities)
+    wh = _warehouse(spark, "poll-log")
+    wh.append_poll_log(health.poll_records(health.snapshot_event_counts(polls, entities)))
+    return wh.table("poll_log")
 
 
 def feed_health_daily(spark: SparkSession, root: str) -> DataFrame:
@@ -68,6 +70,11 @@ def daily_route_summary(spark: SparkSession, root: str) -> DataFrame:
     return rollups.daily_route_summary(latest_stop_visits(spark, root))
 
 
+def stop_otp_daily(spark: SparkSession, root: str) -> DataFrame:
+    """On-time performance per stop and service date, to show where delays arise."""
+    return rollups.stop_otp_daily(latest_stop_visits(spark, root))
+
+
 def approx_daily_route_summary(spark: SparkSession, root: str) -> DataFrame:
     """Daily route rollup with sketch-based quantiles and distinct counts."""
     return rollups.approx_daily_route_summary(latest_stop_visits(spark, root))

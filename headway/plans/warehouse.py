@@ -111,18 +111,20 @@ class Warehouse:
         return self.table(table).columns
 
     @contextmanager
-    def _dynamic_overwrite(self):
+    def _dynamic_overwrite(self, session: SparkSession):
+        """The mode must hold in the session that writes: with the default mode
+        an overwrite would delete every other partition."""
         key = "spark.sql.sources.partitionOverwriteMode"
-        previous = self.spark.conf.get(key)
-        self.spark.conf.set(key, "dynamic")
+        previous = session.conf.get(key)
+        session.conf.set(key, "dynamic")
         try:
             yield
         finally:
-            self.spark.conf.set(key, previous)
+            session.conf.set(key, previous)
 
     def _overwrite_partitions(self, table: str, rows: DataFrame) -> None:
         """Replace exactly the partitions present in `rows`."""
-        with self._dynamic_overwrite():
+        with self._dynamic_overwrite(rows.sparkSession):
             rows.select(*self._columns(table)).write.insertInto(self.name(table), overwrite=True)
 
     def _empty_partition(self, table: str, column: str, value) -> None:
@@ -218,8 +220,11 @@ class Warehouse:
         staged = rows.checkpoint(eager=True)
         written = {r[0] for r in staged.select("service_date").distinct().collect()}
         self._overwrite_partitions(table, staged)
+        held = {r[0].partition("=")[2]
+                for r in self.spark.sql(f"SHOW PARTITIONS {self.name(table)}").collect()}
         for day in sorted(set(dates) - written):
-            self._empty_partition(table, "service_date", day)
+            if day.isoformat() in held:
+                self._empty_partition(table, "service_date", day)
 
     def replace_rollup_dates(self, table: str, rows: DataFrame, dates: list) -> None:
         self.replace_dates(table, rows, dates)
@@ -236,8 +241,8 @@ class Warehouse:
 
         The batch is staged first; a logged copy of a snapshot has the same
         poll time, so only log rows inside the batch's poll-time window are
-        compared (row groups outside it are skipped by their statistics), and
-        the running maximum id comes from Parquet footers.
+        compared (row groups outside it are skipped by their statistics). The
+        running maximum comes from a scan of the id column.
         """
         ensure_checkpoint_dir(self.spark)
         staged = records.dropDuplicates(["file_path"]).checkpoint(eager=True)
@@ -273,5 +278,8 @@ class Warehouse:
     # -- timetable ---------------------------------------------------------------------
 
     def replace_table(self, table: str, rows: DataFrame) -> None:
-        """Replace a whole unpartitioned table."""
+        """Replace a whole unpartitioned table. The overwrite deletes the old
+        rows first, so all rows are computed before it starts."""
+        ensure_checkpoint_dir(self.spark)
+        rows = rows.checkpoint(eager=True)
         rows.select(*self._columns(table)).write.insertInto(self.name(table), overwrite=True)

@@ -149,8 +149,10 @@ def _decode(feed_message, payload: bytes | None) -> dict:
     yields no entities; it never raises.
     """
     try:
+        if not payload:  # an empty response has a gzip header; no bytes at all are a broken write
+            raise ValueError("empty file")
         message = feed_message()
-        message.ParseFromString(gzip.decompress(payload or b""))
+        message.ParseFromString(gzip.decompress(payload))
         header = message.header
         entities = [
             {"entity_index": i, "entity_id": _opt(e, "id"),

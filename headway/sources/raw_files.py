@@ -9,6 +9,7 @@ from __future__ import annotations
 
 import re
 from collections.abc import Callable, Iterator
+from urllib.parse import unquote
 
 import pyarrow as pa
 from pyspark import cloudpickle
@@ -26,13 +27,13 @@ cloudpickle.register_pickle_by_value(gtfs_realtime)
 
 SNAPSHOT_GLOB = "trip_updates_*.pb.gz"
 _FILES_PER_SLICE = 64
-_NAME = r"[0-9]{8}/trip_updates_[0-9]{8}_[0-9]{6}\.pb\.gz$"
+NO_TIME = "no observation time in the file name"
 
 
 def archive_date(path) -> F.Column:
     """Date of the YYYYMMDD folder a landed file sits in."""
     day = F.regexp_extract(path, r"([0-9]{8})/trip_updates_[^/]*$", 1)
-    return F.to_date(F.when(day != "", day), "yyyyMMdd")
+    return F.try_to_date(F.when(day != "", day), "yyyyMMdd")
 
 
 def _strip_scheme(root: str) -> str:
@@ -46,6 +47,8 @@ def relative_path(path_col: F.Column, root: str) -> F.Column:
 def snapshot_scan(spark: SparkSession, root: str) -> DataFrame:
     """Every landed snapshot file under `root`, zero-byte files included.
 
+    A file whose name holds no valid time is listed with null times.
+
     Columns: path (relative to root), observed_epoch and observed_at from the
     name, archive_date from the day folder, length, payload (bytes unchanged).
     """
@@ -55,12 +58,13 @@ def snapshot_scan(spark: SparkSession, root: str) -> DataFrame:
                .load(root))
     # The binary reader drops zero-byte files; the file index still lists
     # them, so every listed file is joined to its content, if any.
-    listed = spark.createDataFrame([(p,) for p in content.inputFiles()], "full_path string")
+    # The index gives names as URIs, in which a space is %20.
+    listed = spark.createDataFrame([(unquote(p),) for p in content.inputFiles()], "full_path string")
     files = (listed.select(relative_path(F.col("full_path"), root).alias("path"))
              .join(content.select(relative_path(F.col("path"), root).alias("path"),
                                   "length", "content"), "path", "left"))
     epoch = name_epoch(F.col("path"))
-    return (files.where(F.col("path").rlike(_NAME))
+    return (files
             .select("path", epoch.alias("observed_epoch"),
                     F.timestamp_add("SECOND", epoch, F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"))
                     .alias("observed_at"),
@@ -82,6 +86,8 @@ def _decoder_for(arrow_schema: pa.Schema, make_decoder) -> Callable:
                                                 part.column("observed_epoch").to_pylist(),
                                                 part.column("payload").to_pylist()):
                     row = decode(payload)
+                    if epoch is None:
+                        row |= {"decode_error": row["decode_error"] or NO_TIME, "entity": None}
                     row["file_path"] = path
                     row["observed_epoch"] = epoch
                     rows.append(row)

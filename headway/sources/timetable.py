@@ -78,7 +78,9 @@ def _tinyint(c: Column) -> Column:
 
 
 def _double(c: Column) -> Column:
-    return c.try_cast("double")
+    # A plain cast would also take NaN, Infinity and literals such as 1.5d.
+    plain = r"^\s*[+-]?([0-9]+\.?[0-9]*|\.[0-9]+)([eE][+-]?[0-9]+)?\s*$"
+    return F.when(c.rlike(plain), c.try_cast("double"))
 
 
 def _flag(c: Column) -> Column:
