@@ -20,6 +20,7 @@ from headway.llm.words import bounded_batches, mix
 
 _PRIME = np.uint64((1 << 31) - 1)
 _BASES = (1_000_003, 48_271_213)  # two hashes of 31 bits each
+_DOWN = tuple(pow(base, -1, int(_PRIME)) for base in _BASES)
 _CLASSES, _DIGITS = 64, 8
 _EMPTY = "-" * _DIGITS
 
@@ -27,10 +28,12 @@ _tables: dict[int, np.ndarray] = {}
 
 
 def _reduce(x: np.ndarray) -> np.ndarray:
-    """x modulo 2^31 - 1, for x below 2^62: the prime lets shifts replace division."""
-    x = (x & _PRIME) + (x >> np.uint64(31))
-    x = (x & _PRIME) + (x >> np.uint64(31))
-    return np.where(x >= _PRIME, x - _PRIME, x)
+    """x modulo 2^31 - 1, for x below 2^63: the prime lets shifts replace division."""
+    for _ in range(2):
+        high = x >> np.uint64(31)
+        x = x & _PRIME
+        x += high
+    return np.minimum(x, x - _PRIME)  # below the prime the difference wraps around and is the larger
 
 
 def _powers(base: int, n: int) -> np.ndarray:
@@ -42,6 +45,13 @@ def _powers(base: int, n: int) -> np.ndarray:
     return table
 
 
+def _least_by_class(hashes: np.ndarray) -> np.ndarray:
+    """The smallest upper half of the hashes in each class; 2^32 for a class without any."""
+    least = np.full(_CLASSES, 1 << 32, dtype=np.uint64)
+    np.minimum.at(least, (hashes & np.uint64(_CLASSES - 1)).astype(np.intp), hashes >> np.uint64(32))
+    return least
+
+
 class PrefixHashes:
     """Hashes of all spans of a text, by code point."""
 
@@ -54,21 +64,26 @@ class PrefixHashes:
             np.cumsum(_reduce(codes * _powers(base, len(codes))[:len(codes)]), out=sums[1:])
             self._sums.append(_reduce(sums))
 
-    def span(self, start: int | np.ndarray, length: int) -> np.ndarray:
-        """The hash of `length` code points from `start` on, or of many such spans."""
-        start = np.atleast_1d(start)
+    def spans(self, start: int, end: int, length: int) -> np.ndarray:
+        """Hashes of the spans of `length` code points that begin at start ... end - 1."""
         halves = []
-        for base, sums in zip(_BASES, self._sums):
-            down = _powers(pow(base, -1, int(_PRIME)), self.length)
-            halves.append(_reduce(_reduce(sums[start + length] + _PRIME - sums[start]) * down[start]))
+        for base, sums in zip(_DOWN, self._sums):
+            part = sums[start + length:end + length] + _PRIME
+            part -= sums[start:end]
+            part *= _powers(base, self.length)[start:end]
+            halves.append(_reduce(part))
         return (halves[0] << np.uint64(31)) | halves[1]
 
+    def span(self, start: int, length: int) -> int:
+        """The hash of `length` code points from `start` on."""
+        return int(self.spans(start, start + 1, length)[0])
+
     def common_extension(self, start: int, other: PrefixHashes, other_start: int) -> int:
         """How many code points agree from the two places on, by binary search."""
         low, high = 0, min(self.length - start, other.length - other_start)
         while low < high:
             middle = (low + high + 1) // 2
-            if (self.span(start, middle) == other.span(other_start, middle)).all():
+            if self.span(start, middle) == other.span(other_start, middle):
                 low = middle
             else:
                 high = middle - 1
@@ -78,9 +93,12 @@ class PrefixHashes:
         if not self.length:
             return _EMPTY * _CLASSES
         window = min(window, self.length)
-        hashes = mix(self.span(np.arange(self.length - window + 1), window))
-        least = np.full(_CLASSES, 1 << 32, dtype=np.uint64)
-        np.minimum.at(least, (hashes & np.uint64(_CLASSES - 1)).astype(np.intp), hashes >> np.uint64(32))
+        hashes = mix(self.spans(0, self.length - window + 1, window))
+        # Small hashes alone nearly always fill every class, and then hold its smallest one.
+        limit = min((1 << 64) - 1, 24 * _CLASSES * (1 << 64) // len(hashes))
+        least = _least_by_class(hashes[hashes < np.uint64(limit)])
+        if (least >> np.uint64(32)).any():
+            least = _least_by_class(hashes)
         return "".join(_EMPTY if x >> 32 else f"{x:08x}" for x in least.tolist())
 
 
