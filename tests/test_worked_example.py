@@ -108,13 +108,13 @@ def test_staleness_and_poll_log(spark):
 
 def test_later_poll_wins_over_header_time_and_local_clock(spark):
     # Made-up: the same stop visit observed at both 01:30 local times of the
-    # night daylight saving ends in Halifax; the later epoch must win.
+    # night daylight saving ends in Bermuda; the later epoch must win.
     a, b = 1730608200, 1730611800
     polls, entities = frames(spark, [
         (1, a, a, [trip("T", "R", "20241103", [stop(1, "S", 10)])]),
         (2, b, a - 999, [trip("T", "R", "20241103", [stop(1, "S", 20)])]),
     ])
-    events = ev.delay_events(polls, entities, time_zone="America/Halifax")
+    events = ev.delay_events(polls, entities, time_zone="Atlantic/Bermuda")
     walls = {r.observed_at for r in events.collect()}
     assert walls == {dt.datetime(2024, 11, 3, 1, 30)}
     (only,) = ev.keep_latest(events).collect()
