@@ -43,6 +43,12 @@ def epoch_to_wall(epoch: Column, time_zone: str = "UTC") -> Column:
     return F.convert_timezone(F.lit("UTC"), F.lit(time_zone), utc)
 
 
+def wall_seconds(wall: Column) -> Column:
+    """Whole seconds from 1970-01-01 00:00 to a zone-less wall-clock timestamp."""
+    days = F.unix_date(wall.cast("date")).cast("bigint")
+    return days * 86400 + F.hour(wall) * 3600 + F.minute(wall) * 60 + F.second(wall)
+
+
 def epoch_day(epoch: Column) -> Column:
     """UTC calendar date of an epoch in seconds."""
     return F.date_from_unix_date(F.floor(epoch / F.lit(86400)).cast("int"))

@@ -20,7 +20,7 @@ from headway.functions import (
     parse_service_date,
     resolve_vehicle,
 )
-from headway.schemas import DELAY_EVENT_COLUMNS, FACT_COLUMNS, LATEST_ORDER, STOP_VISIT_KEY
+from headway.schemas import DELAY_EVENT_COLUMNS, FACT_COLUMNS, LATEST_ORDER, REJECTED_KEY, STOP_VISIT_KEY
 
 # Columns of a snapshot carried onto each of its entities.
 SNAPSHOT_CONTEXT = ["snapshot_id", "file_path", "observed_epoch", "header_timestamp"]
@@ -134,6 +134,29 @@ def delay_events(polls: DataFrame, entities: DataFrame, thresholds: Thresholds =
     return flatten_events(snapshot_entities(polls, entities, distinct), thresholds, time_zone)
 
 
+def rejected_updates(polls: DataFrame, entities: DataFrame) -> DataFrame:
+    """Stop updates of usable snapshots that yield no delay event, with the
+    first reason that applies; feed values are copied as they came.
+
+    Only rejected updates are shuffled, to keep one copy of those that a
+    repeated snapshot repeats.
+    """
+    trip = F.col("trip_update.trip")
+    updates = entities.where(F.col("trip_update").isNotNull()).select(
+        "snapshot_id", "entity_index", trip.alias("trip"),
+        F.posexplode("trip_update.stop_time_update").alias("update_index", "u"))
+    missing = lambda c: F.coalesce(F.col(c), F.lit("")) == F.lit("")
+    reason = (F.when(parse_service_date(F.col("trip.start_date")).isNull(), "start_date")
+              .when(missing("trip.route_id"), "route_id")
+              .when(missing("u.stop_id"), "stop_id")
+              .when(F.col("u.stop_sequence").isNull(), "stop_sequence"))
+    rejected = updates.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(
+        "snapshot_id", "entity_index", "update_index", "reason", "trip.trip_id", "trip.route_id",
+        "trip.start_date", "u.stop_id", "u.stop_sequence")
+    usable = polls.where(F.col("decode_error").isNull()).select("snapshot_id")
+    return rejected.join(usable, "snapshot_id", "left_semi").dropDuplicates(REJECTED_KEY)
+
+
 def latest_stop_visits(polls: DataFrame, entities: DataFrame, thresholds: Thresholds = Thresholds(),
                        time_zone: str = DEFAULT_TIME_ZONE) -> DataFrame:
     """The fact rows of decoded snapshots: keep_latest over their events."""

@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from headway.config import Thresholds
 from headway.operators import events as ev
-from headway.operators import health, rollups
+from headway.operators import health, reliability, rollups, schedule
 from headway.plans import jobs
 from headway.plans.warehouse import Warehouse
 from headway.schemas import DAILY_COLUMNS, HOURLY_COLUMNS
@@ -29,6 +29,9 @@ from headway.sources.timetable import SPECS, typed_table
 REPORT_ROUTE = "1"
 REPORT_START = dt.date(2024, 3, 5)
 REPORT_END = dt.date(2024, 3, 8)
+# Service dates whose timetable is compared with the trips seen.
+DELIVERY_START = dt.date(2024, 3, 4)
+DELIVERY_END = dt.date(2024, 3, 11)
 # Zone of the local-time hourly report.
 LOCAL_ZONE = "America/Toronto"
 
@@ -75,6 +78,22 @@ def stop_otp_daily(spark: SparkSession, root: str) -> DataFrame:
     return rollups.stop_otp_daily(latest_stop_visits(spark, root))
 
 
+def segment_delay_gain(spark: SparkSession, root: str) -> DataFrame:
+    """Between which stops of a route vehicles lose or regain time."""
+    return reliability.segment_delay_gain(latest_stop_visits(spark, root))
+
+
+def prediction_accuracy(spark: SparkSession, root: str) -> DataFrame:
+    """How far arrival predictions were off, per route and minutes ahead."""
+    return reliability.prediction_accuracy(delay_events(spark, root))
+
+
+def fill_arrival_delays(spark: SparkSession, root: str) -> DataFrame:
+    """The facts with arrival delays completed from the timetable."""
+    stop_times = typed_table("gtfs_stop_times", read_table(spark, root, "stop_times_txt"))
+    return schedule.fill_arrival_delays(latest_stop_visits(spark, root), stop_times)
+
+
 def approx_daily_route_summary(spark: SparkSession, root: str) -> DataFrame:
     """Daily route rollup with sketch-based quantiles and distinct counts."""
     return rollups.approx_daily_route_summary(latest_stop_visits(spark, root))
@@ -158,6 +177,20 @@ def ingest_snapshots(spark: SparkSession, root: str) -> DataFrame:
     return wh.facts()
 
 
+def rejected_updates(spark: SparkSession, root: str) -> DataFrame:
+    """Stop updates that ingest leaves out, written to the quarantine table and read back."""
+    wh = _warehouse(spark, "rejected")
+    wh.quarantine(ev.rejected_updates(*decoded_snapshots(spark, root)))
+    return wh.table("rejected_updates")
+
+
+def service_delivery_daily(spark: SparkSession, root: str) -> DataFrame:
+    """Scheduled, observed and extra trips per service date and route."""
+    timetable = [typed_table(table, read_table(spark, root, _TIMETABLE_SOURCES[table]))
+                 for table in ("gtfs_trips", "gtfs_calendar", "gtfs_calendar_dates")]
+    return schedule.service_delivery_daily(ingest_snapshots(spark, root), *timetable, DELIVERY_START, DELIVERY_END)
+
+
 def merge_raw_day(spark: SparkSession, root: str) -> DataFrame:
     """Merge the raw files' events into a fact table built from decoded snapshots."""
     wh = _with_decoded_facts(spark, root, "merge-raw")

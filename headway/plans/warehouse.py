@@ -40,6 +40,7 @@ TABLES: dict[str, tuple[T.StructType, str | None, dict[str, str]]] = {
     "stop_delay_events": (S.STOP_DELAY_EVENTS, "service_date", {}),
     # Appended fact rows not yet folded into stop_delay_events.
     "fact_log": (S.STOP_DELAY_EVENTS, "service_date", {}),
+    "rejected_updates": (S.REJECTED_UPDATES, None, {}),
     "daily_route_summary": (S.DAILY_ROUTE_SUMMARY, "service_date", {}),
     "hourly_route_summary": (S.HOURLY_ROUTE_SUMMARY, "service_date", {}),
     "poll_log": (S.POLL_LOG, None, {}),
@@ -207,6 +208,12 @@ class Warehouse:
             return base
         return keep_latest(base.unionByName(log))
 
+    def quarantine(self, rejected: DataFrame) -> None:
+        """Append rejected stop updates that the quarantine does not hold yet."""
+        held = self.table("rejected_updates").select(*S.REJECTED_KEY)
+        (rejected.join(held, S.REJECTED_KEY, "left_anti").select(*self._columns("rejected_updates"))
+         .write.insertInto(self.name("rejected_updates")))
+
     # -- rollups -----------------------------------------------------------------------
 
     def replace_dates(self, table: str, rows: DataFrame, dates: list) -> None:

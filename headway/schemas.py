@@ -87,6 +87,20 @@ STOP_DELAY_EVENTS = T.StructType([
 ])
 FACT_COLUMNS = [f.name for f in STOP_DELAY_EVENTS.fields]
 
+# Stop updates left out of the facts, each with its reason.
+REJECTED_UPDATES = T.StructType([
+    T.StructField("snapshot_id", T.LongType(), False),
+    T.StructField("entity_index", T.IntegerType(), False),
+    T.StructField("update_index", T.IntegerType(), False),
+    T.StructField("reason", T.StringType(), False),
+    T.StructField("trip_id", T.StringType()),
+    T.StructField("route_id", T.StringType()),
+    T.StructField("start_date", T.StringType()),
+    T.StructField("stop_id", T.StringType()),
+    T.StructField("stop_sequence", T.IntegerType()),
+])
+REJECTED_KEY = ["snapshot_id", "entity_index", "update_index"]
+
 DAILY_ROUTE_SUMMARY = T.StructType([
     T.StructField("service_date", T.DateType(), False),
     T.StructField("route_id", T.StringType(), False),

@@ -5,6 +5,7 @@ import pytest
 
 from headway.plans import duckdb_sql as S
 from headway.plans import queries as q
+from headway.plans import reliability_sql as R
 from tests.compare import assert_same_rows, data_dir, duckdb_rows
 
 CASES = [
@@ -28,6 +29,11 @@ CASES = [
     ("backfill_rollups", S.BACKFILL_ROLLUPS_SQL, ["date"], ()),
     ("backfill_totals", S.BACKFILL_TOTALS_SQL, ["days_processed"], ()),
     ("archive_snapshots", S.ARCHIVE_SNAPSHOTS_SQL, ["path"], ()),
+    ("segment_delay_gain", R.SEGMENT_DELAY_GAIN_SQL, ["route_id", "from_stop_id", "to_stop_id"], ()),
+    ("prediction_accuracy", R.PREDICTION_ACCURACY_SQL, ["route_id", "minutes_ahead"], ()),
+    ("fill_arrival_delays", R.FILL_ARRIVAL_DELAYS_SQL,
+     ["trip_id", "stop_id", "stop_sequence", "service_date"], ()),
+    ("rejected_updates", R.REJECTED_UPDATES_SQL, ["snapshot_id", "entity_index", "update_index"], ()),
     ("load_routes", S.LOAD_ROUTES_SQL, ["route_id"], ()),
     ("load_stops", S.LOAD_STOPS_SQL, ["stop_id"], ()),
     ("load_trips", S.LOAD_TRIPS_SQL, ["trip_id"], ()),
