@@ -97,8 +97,9 @@ def revealing_terms(docs: DataFrame, disclosure: float = 0.8, least_contexts: in
         return docs.select("doc_id", F.array().cast("array<string>").alias("terms")).limit(0)
     words = docs.select("doc_id", F.explode(F.array_distinct(
         F.regexp_extract_all(F.lower("text"), F.lit(_WORD), F.lit(0)))).alias("term"))
-    with_term = (join_measured(words, pairs.select("term").distinct(), "term")
-                 .groupBy("term").agg(F.count("*").alias("with_term")))
+    # Words are counted before the join: it then makes one row per term, not per document and term.
+    with_term = join_measured(words.groupBy("term").agg(F.count("*").alias("with_term")),
+                              pairs.select("term").distinct(), "term")
     with_value = held.groupBy("value").agg(F.count_distinct("doc_id").alias("with_value"))
     everything = float(max(docs.count(), 2))
     content = F.log(F.lit(everything) / F.col("with_value"))
