@@ -24,7 +24,7 @@ def keep_known_languages(spark: SparkSession, docs: DataFrame, sf_dir: str) -> D
     model = language.fit(docs, F.lit(True))
     if not model.languages:  # nothing is labelled, so only unreadable texts can go
         return docs.where(F.col("text").rlike(r"\p{L}"))
-    least = 1.0 / len(model.languages) + 0.01
+    least = min(1.0 / len(model.languages) + 0.01, 1.0)  # a single language always scores 1
     labelled = language.predict(docs, model)
     return labelled.where((F.col("lang_pred") != language.UNKNOWN) & (F.col("score") >= least)).select(*docs.columns)
 
