@@ -23,7 +23,7 @@ def _grams(words: Words, order: int) -> list[tuple[np.ndarray, np.ndarray]]:
     return [run_hashes(words, n) for n in range(1, order + 1)]
 
 
-def score_documents(docs: DataFrame, order: int = 2, backoff: float = 0.4,
+def score_documents(docs: DataFrame, order: int = 3, backoff: float = 0.4,
                     id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """Score each document by the n-grams (up to `order` words) of all others.
 

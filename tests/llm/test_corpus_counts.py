@@ -65,6 +65,14 @@ def test_scores_by_counts_of_other_documents(docs, order):
         assert (got[i].mean_log10 is None) == (not w)
 
 
+def test_common_pairs_in_an_unusual_order_stand_out(spark):
+    # Made-up texts: others have both pairs of the last one, but not its three words in a row.
+    texts = ["a b c", "a b c", "x b d", "x b c"]
+    docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+    got = {r.doc_id: r.seen_share for r in score_documents(docs).collect()}
+    assert got[0] == 1 and got[3] < 1
+
+
 def test_empty_table(spark):
     none = spark.createDataFrame([], "doc_id long, text string")
     assert remove_repeated_passages(none).count() == 0
