@@ -119,7 +119,7 @@ def find_private(docs: DataFrame, **options) -> DataFrame:
     terms = revealing_terms(docs, **options).select(F.col("doc_id").alias("_id"), F.col("terms").alias("_terms"))
     joined = join_measured(docs, terms, F.col("doc_id") == F.col("_id"), "left")
     text = F.coalesce("text", F.lit(""))
-    pattern = F.concat(F.lit(r"(?i)(?<!\p{L})(?:"), F.array_join("_terms", "|"), F.lit(r")(?!\p{L})"))
+    pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join("_terms", "|"), F.lit(r")(?!\p{L})"))
     own = F.when(F.col("_terms").isNotNull(), _labelled("term", _matches(text, pattern)))
     none = F.array().cast("array<struct<kind: string, start: int, end: int, value: string>>")
     return joined.withColumn("spans", F.concat(pattern_spans(text), F.coalesce(own, none))).drop("_id", "_terms")

@@ -93,6 +93,13 @@ def test_private_data_and_revealing_terms(spark):
     assert "Zyxwv" not in " ".join(masked[8:]) and masked[-1] == texts[-1]
 
 
+def test_revealing_terms_with_capitals_beyond_ascii(spark):
+    texts = [f"the École Жукова {n} wrote to ann.b@mail.example.com here" for n in ("once", "twice", "again")]
+    texts += [f"the common words are here with {n} and again" for n in ("one", "two", "three", "four", "five", "six", "seven")]
+    masked = " ".join(r.text for r in sanitise.mask_private(table(spark, texts)).collect())
+    assert "École" not in masked and "Жуков" not in masked and "common" in masked
+
+
 def test_long_texts_stay_linear(spark):
     long = "a" * 200_000 + " " + "1." * 50_000 + " a@" + "b." * 20_000 + "c"
     spans = table(spark, [long]).select(F.size(sanitise.pattern_spans(F.col("text"))).alias("n")).first().n
