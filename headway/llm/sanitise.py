@@ -1,7 +1,7 @@
 """Find and mask personal data, and the words that give it away.
 
 Four kinds of personal data have fixed patterns. Beyond them, a word that the
-corpus uses almost only beside one person's data still points at that person
+corpus uses almost only in documents with one person's data still points at that person
 when the data are masked. How much a word reveals is its pointwise mutual
 information with the protected value, as a share of the value's own
 information content; words above a threshold are masked too, in the documents
@@ -10,10 +10,14 @@ that hold the value. All steps are Spark expressions.
 
 from __future__ import annotations
 
+import math
+from collections.abc import Callable
+
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from headway.llm.joins import join_measured
+from headway.session import ensure_checkpoint_dir
 
 # Possessive quantifiers and the looks behind change no match: they keep the
 # search linear on long runs of letters or digits.
@@ -70,43 +74,69 @@ def pattern_spans(text: Column) -> Column:
     return F.concat(*map(of_kind, PATTERNS))
 
 
-def revealing_terms(docs: DataFrame, disclosure: float = 0.8, least_contexts: int = 3,
-                    reach: int = 100) -> DataFrame:
+def _words(text: Column) -> Column:
+    return F.array_distinct(F.regexp_extract_all(F.lower(text), F.lit(_WORD), F.lit(0)))
+
+
+def _copy_key(words: Column) -> Column:
+    """Equal for texts with the same words, and for most that differ in a few words of many."""
+    return F.xxhash64(F.slice(F.sort_array(F.transform(words, lambda w: F.xxhash64(w))), 1, 16))
+
+
+def revealing_terms(docs: DataFrame, disclosure: float = 0.8, chance: float = 0.05) -> DataFrame:
     """Words to mask by document: columns doc_id and terms (lower case).
 
-    A term is a word of three letters or more within `reach` characters of a
-    protected value. It counts once it occurs beside the same value in
-    `least_contexts` different passages, so that copies of one passage are no
-    evidence. Its disclosure is PMI(term, value) / IC(value), from the numbers
-    of documents with either and with both.
+    A term is a word of three letters or more, anywhere in a document that
+    holds a protected value. Its disclosure is PMI(term, value) / IC(value),
+    from the numbers of documents with either and with both. Copies and near
+    copies of a text count as one document together. In a corpus of a few
+    documents words meet a value by accident: a term counts if the chance of
+    that, exp(-together * PMI), is `chance` at most.
     """
+    ensure_checkpoint_dir(docs.sparkSession)
     text = F.coalesce("text", F.lit(""))
-    held = (docs.select("doc_id", text.alias("text"))
-            # explode() would first find all spans once more, to leave out rows without any.
-            .select("doc_id", "text", F.explode_outer(pattern_spans(F.col("text"))).alias("s")).where("s is not null")
-            .select("doc_id", F.concat_ws(":", "s.kind", F.lower("s.value")).alias("value"),
-                    F.concat_ws("\n", F.expr(f"substring(text, greatest(s.start - {reach}, 0) + 1, least(s.start, {reach}))"),
-                                F.expr(f"substring(text, s.end + 1, {reach})")).alias("around")))
-    held = held.checkpoint()
-    beside = held.select("doc_id", "value", F.xxhash64("around").alias("passage"), F.explode(F.array_distinct(
-        F.regexp_extract_all(F.lower("around"), F.lit(_WORD), F.lit(0)))).alias("term"))
-    pairs = (beside.groupBy("value", "term", "passage").agg(F.count_distinct("doc_id").alias("n"))
-             .groupBy("value", "term").agg(F.count("*").alias("passages"), F.sum("n").alias("together"))
-             .where(F.col("passages") >= least_contexts)).checkpoint()
-    if pairs.isEmpty():
+    read = docs.select("doc_id", text.alias("text"), _words(text).alias("all_words")).withColumn("key", _copy_key(F.col("all_words")))
+    found = read.select("doc_id", "key", "text", pattern_spans(F.col("text")).alias("spans"))
+    value = lambda s: F.concat_ws(":", s["kind"], F.lower(s["value"]))
+    signed = found.select(
+        "doc_id", "key", F.array_distinct(F.transform("spans", value)).alias("values"),
+        F.when(F.size("spans") > 0, _words(_blanked(F.col("text"), F.col("spans")))).alias("words")).checkpoint()
+    groups = signed.groupBy("key").agg(F.count("*").alias("copies")).checkpoint()
+    everything = float(max(groups.count(), 2))
+    copies = groups.where("copies > 1").checkpoint()
+    weight = (F.lit(1.0) / F.coalesce("copies", F.lit(1))).alias("weight")
+    weighted = lambda rows: join_measured(rows, copies, "key", "left", most_rows=2_000_000)
+    held = weighted(signed.where(F.size("values") > 0)).select("doc_id", "values", "words", weight).checkpoint()
+    if held.isEmpty():
         return docs.select("doc_id", F.array().cast("array<string>").alias("terms")).limit(0)
-    words = docs.select("doc_id", F.explode(F.array_distinct(
-        F.regexp_extract_all(F.lower("text"), F.lit(_WORD), F.lit(0)))).alias("term"))
+
+    # Values that the same documents hold reveal the same, so they are judged as one.
+    values = held.select("doc_id", "weight", F.explode("values").alias("value"))
+    hashed = F.xxhash64("doc_id")
+    holders = F.xxhash64(F.count("*"), F.sum(hashed.bitwiseAND(F.lit(0x7FFFFFFF))), F.sum(F.shiftrightunsigned(hashed, 33)))
+    judged = values.groupBy("value").agg(holders.alias("holders"), F.sum("weight").alias("with_value"))
+    of_doc = (join_measured(values, judged, "value").groupBy("doc_id", "holders").agg(F.max("with_value").alias("with_value"))
+              .groupBy("doc_id").agg(F.collect_list(F.struct("holders", "with_value")).alias("judged")))
+
     # Words are counted before the join: it then makes one row per term, not per document and term.
-    with_term = join_measured(words.groupBy("term").agg(F.count("*").alias("with_term")),
-                              pairs.select("term").distinct(), "term")
-    with_value = held.groupBy("value").agg(F.count_distinct("doc_id").alias("with_value"))
-    everything = float(max(docs.count(), 2))
+    beside = held.select("doc_id", "weight", F.explode("words").alias("term"))
+    words = weighted(read.select("key", "all_words")).select(weight, F.explode("all_words").alias("term"))
+    with_term = join_measured(words.groupBy("term").agg(F.sum("weight").alias("with_term")), beside.select("term").distinct(), "term")
+
+    # Were a term always beside the value, it could be in no more documents than this.
+    most = lambda with_value: F.pow(with_value, F.lit(disclosure)) * everything ** (1 - disclosure) * (1 + 1e-9)
+    widest = F.array_max(F.transform("judged", lambda v: v["with_value"]))
+    rare = (join_measured(beside, with_term, "term").join(of_doc, "doc_id").where(F.col("with_term") <= most(widest))
+            .select("doc_id", "weight", "term", "with_term", F.explode("judged").alias("v")).select("*", "v.*").drop("v")
+            .where(F.col("with_term") <= most(F.col("with_value")))).checkpoint()
     content = F.log(F.lit(everything) / F.col("with_value"))
-    shared = F.log(F.lit(everything) * F.least("together", "with_term") / (F.col("with_term") * F.col("with_value")))
-    told = (pairs.join(with_term, "term").join(with_value, "value")
-            .where((content > 0) & (shared >= disclosure * content)).select("value", "term"))
-    return (held.select("doc_id", "value").distinct().join(told, "value")
+    shared = F.log(F.lit(everything) * F.col("together") / (F.col("with_term") * F.col("with_value")))
+    told = (rare.groupBy("holders", "term").agg(F.sum("weight").alias("together"), F.max("with_term").alias("with_term"),
+                                                F.max("with_value").alias("with_value"))
+            .where((content > 1e-9) & (shared >= disclosure * content - 1e-9)
+                   & (F.greatest("together", F.lit(1.0)) * shared >= -math.log(chance)))
+            .select("holders", "term"))
+    return (join_measured(rare.select("doc_id", "holders", "term"), told, ["holders", "term"])
             .groupBy("doc_id").agg(F.array_sort(F.collect_set("term")).alias("terms")))
 
 
@@ -120,26 +150,36 @@ def find_private(docs: DataFrame, **options) -> DataFrame:
     joined = join_measured(docs, terms, F.col("doc_id") == F.col("_id"), "left")
     text = F.coalesce("text", F.lit(""))
     pattern = F.concat(F.lit(r"(?iu)(?<!\p{L})(?:"), F.array_join("_terms", "|"), F.lit(r")(?!\p{L})"))
-    own = F.when(F.col("_terms").isNotNull(), _labelled("term", _matches(text, pattern)))
+    own = F.when(F.col("_terms").isNotNull(), _labelled("term", _matches(_blanked(text, F.col("_found")), pattern)))
     none = F.array().cast("array<struct<kind: string, start: int, end: int, value: string>>")
-    return joined.withColumn("spans", F.concat(pattern_spans(text), F.coalesce(own, none))).drop("_id", "_terms")
+    return (joined.withColumn("_found", pattern_spans(text)).withColumn("spans", F.concat("_found", F.coalesce(own, none)))
+            .drop("_id", "_terms", "_found"))
 
 
-def mask(text: Column, spans: Column) -> Column:
-    """The text with [EMAIL], [IP], [CARD], [PHONE] and [TERM] in place of the spans."""
+def _replaced(text: Column, spans: Column, write: Callable[[Column, Column], Column]) -> Column:
+    """The text with `write(at, span)` in place of each span; `at` is where the spans before it end."""
     in_order = F.array_sort(F.transform(spans, lambda s: F.struct(s["start"], s["end"], s["kind"].alias("kind"))))
     begin = F.struct(F.lit(0).alias("at"), F.array().cast("array<string>").alias("parts"))
 
     def step(done: Column, s: Column) -> Column:
-        more = F.array(F.substring(text, done["at"] + 1, s["start"] - done["at"]),
-                       F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]")))
-        return F.struct(F.greatest(done["at"], s["end"]).alias("at"),
-                        F.when(s["start"] >= done["at"], F.concat(done["parts"], more)).otherwise(done["parts"]).alias("parts"))
+        more = F.array(F.substring(text, done["at"] + 1, s["start"] - done["at"]), write(done["at"], s))
+        return F.struct(F.greatest(done["at"], s["end"]).alias("at"), F.concat(done["parts"], more).alias("parts"))
 
     rest = lambda done: F.concat(F.array_join(done["parts"], ""), F.substring(text, done["at"] + 1, F.length(text)))
     return F.when(F.size(spans) > 0, F.aggregate(in_order, begin, step, rest)).otherwise(text)
 
 
+def _blanked(text: Column, spans: Column) -> Column:
+    """The text with spaces in place of the spans, so that all else keeps its position."""
+    return _replaced(text, spans, lambda at, s: F.repeat(F.lit(" "), s["end"] - F.greatest(at, s["start"])))
+
+
+def mask(text: Column, spans: Column) -> Column:
+    """The text with [EMAIL], [IP], [CARD], [PHONE] and [TERM] in place of the spans."""
+    return _replaced(text, spans, lambda at, s: F.when(
+        s["start"] >= at, F.concat(F.lit("["), F.upper(s["kind"]), F.lit("]"))).otherwise(""))
+
+
 def mask_private(docs: DataFrame, **options) -> DataFrame:
     """`docs` with personal data and revealing terms masked in `text`; same columns and rows."""
     found = find_private(docs, **options)

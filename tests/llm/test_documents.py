@@ -93,6 +93,16 @@ def test_private_data_and_revealing_terms(spark):
     assert "Zyxwv" not in " ".join(masked[8:]) and masked[-1] == texts[-1]
 
 
+def test_one_distant_value_reveals_a_name(spark):
+    filler = "the common words are here with many others and again " * 10
+    texts = [f"Zyxwv {filler} ann.b@mail.example.com"] + [f"{filler} {chr(97 + i) * 4}" for i in range(40)]
+    texts += [f"Qwert {filler} {chr(97 + i) * 5}" for i in range(20)]
+    texts += [f"Qwert {filler} bob@mail.example.com"] * 30  # copies are no evidence
+    masked = [r.text for r in sanitise.mask_private(table(spark, texts)).orderBy("doc_id").collect()]
+    assert masked[0] == f"[TERM] {filler} [EMAIL]"
+    assert masked[1:61] == texts[1:61] and set(masked[61:]) == {f"Qwert {filler} [EMAIL]"}
+
+
 def test_revealing_terms_with_capitals_beyond_ascii(spark):
     texts = [f"the École Жукова {n} wrote to ann.b@mail.example.com here" for n in ("once", "twice", "again")]
     texts += [f"the common words are here with {n} and again" for n in ("one", "two", "three", "four", "five", "six", "seven")]
