@@ -26,11 +26,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from headway.config import POLL_INTERVAL_SECONDS
 from headway.operators.events import flatten_events, snapshot_entities
-from headway.operators.health import poll_records, snapshot_event_counts
+from headway.operators.health import decoded_snapshot_counts, poll_records, snapshot_event_counts
 from headway.plans import jobs
 from headway.plans.warehouse import Warehouse
 from headway.schemas import DELAY_EVENT_COLUMNS, FEED_ENTITY
-from headway.sources.raw_files import SNAPSHOT_GLOB
+from headway.sources.raw_files import SNAPSHOT_GLOB, empty_files
 
 # Columns of Spark's binary file source.
 BINARY_FILE = T.StructType([
@@ -133,10 +133,13 @@ def stream_ingest(spark: SparkSession, landing: str, warehouse: Warehouse, check
 def stream_raw_ingest(spark: SparkSession, root: str, warehouse: Warehouse, checkpoint: str,
                       files_per_batch: int | None = None,
                       available_now: bool = False) -> StreamingQuery:
-    """Decode, upsert and log raw files as they land."""
+    """Decode, upsert and log raw files as they land, zero-byte files included."""
     def handle(batch: DataFrame, batch_id: int) -> None:
         # The file source delivers each path once: no copies to remove.
         jobs.ingest(warehouse, raw_files=batch, unique_files=True)
+        # It has no rows for zero-byte files; the log skips those it already holds.
+        failed = jobs.decode_files(empty_files(spark, root), distinct=False)
+        warehouse.append_poll_log(poll_records(decoded_snapshot_counts(failed)))
 
     return _start(read_raw_files(spark, root, files_per_batch), handle, checkpoint,
                   available_now, "headway_raw_ingest")
