@@ -12,6 +12,7 @@ from headway.llm import (
     mixing,
     ngram_scores,
     packing,
+    pieces,
     pivots,
     repeated_passages,
     sanitise,
@@ -19,6 +20,7 @@ from headway.llm import (
 )
 
 VOCABULARY = "byte_bpe_50k.json"
+PIECE_MODEL = "piece_bpe_32k.model"
 
 
 def _documents(spark: SparkSession, sf_dir: str) -> DataFrame:
@@ -31,6 +33,12 @@ def read_vocabulary(folder: str | None = None) -> str:
         return file.read()
 
 
+def read_piece_model(folder: str | None = None) -> bytes:
+    """The SentencePiece model in `folder`, or in the folder that TOKENIZER_DIR names."""
+    with open(os.path.join(folder or os.environ["TOKENIZER_DIR"], PIECE_MODEL), "rb") as file:
+        return file.read()
+
+
 def nearest_vectors(spark: SparkSession, sf_dir: str) -> DataFrame:
     """The 10 nearest other vectors of every hundredth vector."""
     return pivots.nearest(spark.read.parquet(f"{sf_dir}/embeddings.parquet"), F.col("vec_id") % 100 == 0)
@@ -74,3 +82,8 @@ def predicted_languages(spark: SparkSession, sf_dir: str) -> DataFrame:
     model = language.fit(docs, ~held_out)
     return language.predict(docs.select("doc_id", "text", held_out.alias("held_out")), model).select(
         "doc_id", "held_out", "lang_pred", "score")
+
+
+def encoded_pieces(spark: SparkSession, sf_dir: str) -> DataFrame:
+    """Check values of all documents encoded to SentencePiece ids and decoded again."""
+    return pieces.piece_digests(_documents(spark, sf_dir), read_piece_model())
