@@ -24,7 +24,7 @@ from headway.llm.joins import join_measured
 from headway.llm.running_totals import total_before
 from headway.session import ensure_checkpoint_dir
 
-SHARD_CONVERSATIONS = 20_000
+SHARD_CONVERSATIONS = 100
 _ROWS_OUT = 10_000
 _PATH = "decimal(38,0)"
 _SENT = "leaves bigint, saved bigint, children bigint"
