@@ -163,18 +163,19 @@ def latest_stop_visits(polls: DataFrame, entities: DataFrame, thresholds: Thresh
     return keep_latest(delay_events(polls, entities, thresholds, time_zone, distinct=False))
 
 
-def keep_latest(events: DataFrame) -> DataFrame:
+def keep_latest(events: DataFrame, *partition: str) -> DataFrame:
     """One row per stop visit: the event with the greatest
     (observed_epoch, file_path, entity_index, update_index), copied whole.
 
     The order is a total order over distinct events, so the result does not
     depend on how snapshots were batched or replayed. row_number() = 1 is
     planned with a partial group limit before the shuffle, so a hot visit is
-    reduced map-side.
+    reduced map-side. Columns in `partition`, which must follow from the
+    visit, are kept; rows already partitioned by them aren't shuffled again.
     """
     order = [F.col(c).desc() for c in LATEST_ORDER]
-    w = Window.partitionBy(*STOP_VISIT_KEY).orderBy(*order)
-    return (events.select(*FACT_COLUMNS)
+    w = Window.partitionBy(*partition, *STOP_VISIT_KEY).orderBy(*order)
+    return (events.select(*FACT_COLUMNS, *partition)
             .withColumn("_rank", F.row_number().over(w))
             .where(F.col("_rank") == 1)
             .drop("_rank"))

@@ -1,8 +1,9 @@
 """On-time performance rollups over the stop delay fact table.
 
 Exact statistics use Spark's `percentile` (a value-to-count map per group,
-merged map-side, so a hot route is pre-aggregated before the shuffle) and
-`collect_set` sizes for distinct counts (one shuffle, no Expand). The
+merged map-side, so a hot route is pre-aggregated before the shuffle).
+Distinct trips, vehicles and stops are first made unique in an aggregation of
+their own, which spreads a hot route over tasks and can spill. The
 approximate variants bound memory per group with a quantile summary and an
 HLL sketch.
 """
@@ -34,9 +35,28 @@ def with_arrival_delay(facts: DataFrame) -> DataFrame:
     return facts.where(F.col("arrival_delay").isNotNull())
 
 
+_COVERAGE = {"trips": "trip_id", "vehicles": "vehicle_id", "stops": "stop_id"}
+
+
+def distinct_coverage(facts: DataFrame) -> DataFrame:
+    """Per service date and route: distinct trips, vehicles and stops among facts
+    with an arrival delay. Null ids don't count, empty ones do.
+
+    Ids are made unique by (date, route, kind, id) and then counted, so no
+    task holds all ids of a route.
+    """
+    ids = F.array(*(F.struct(F.lit(kind).alias("kind"), F.col(c).alias("id")) for kind, c in _COVERAGE.items()))
+    unique = (with_arrival_delay(facts).select("service_date", "route_id", F.explode(ids).alias("seen"))
+              .select("service_date", "route_id", "seen.kind", "seen.id").where("id IS NOT NULL").distinct())
+    return unique.groupBy("service_date", "route_id").agg(
+        *(F.count_if(F.col("kind") == kind).alias(kind) for kind in _COVERAGE))
+
+
 def daily_route_summary(facts: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
     """Per service date and route: counts, delay statistics, on-time
-    percentage and distinct trips, vehicles and stops."""
+    percentage and distinct trips, vehicles and stops.
+
+    `facts` is read twice, so it should be stored."""
     delay = F.col("arrival_delay")
     g = with_arrival_delay(facts).groupBy("service_date", "route_id").agg(
         F.count(F.lit(1)).alias("n"),
@@ -47,11 +67,9 @@ def daily_route_summary(facts: DataFrame, thresholds: Thresholds = Thresholds())
         F.percentile(delay, [0.5, 0.95]).alias("q"),
         F.max(delay).alias("max_delay"),
         F.min(delay).alias("min_delay"),
-        F.size(F.collect_set("trip_id")).alias("trips"),
-        F.size(F.collect_set("vehicle_id")).alias("vehicles"),
-        F.size(F.collect_set("stop_id")).alias("stops"),
     )
-    return _daily_shape(g)
+    counted = g.join(distinct_coverage(facts), ["service_date", "route_id"], "left")
+    return _daily_shape(counted.fillna(0, list(_COVERAGE)))
 
 
 def stop_otp_daily(facts: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:

@@ -26,7 +26,7 @@ from headway.operators.events import (
 )
 from headway.operators.health import decoded_snapshot_counts, poll_records, snapshot_event_counts
 from headway.plans.warehouse import Warehouse
-from headway.schemas import STOP_VISIT_KEY
+from headway.schemas import FACT_COLUMNS, FACT_REQUIRED, STOP_VISIT_KEY
 from headway.session import ensure_checkpoint_dir
 from headway.sources.raw_files import decode_snapshots
 from headway.sources.timetable import SPECS, TIMETABLE, read_timetable_csv
@@ -92,13 +92,19 @@ def ingest(warehouse: Warehouse, polls: DataFrame | None = None,
 def rebuild_from_archive(warehouse: Warehouse, archived: DataFrame,
                          thresholds: Thresholds = Thresholds(),
                          time_zone: str = DEFAULT_TIME_ZONE) -> list:
-    """Rebuild fact rows from raw files alone and replace the service-date
-    partitions they cover (the day before an archive day included, for
-    trips past midnight). Returns the rebuilt dates."""
+    """Rebuild the fact rows that come from these raw files, as after a loss.
+
+    The service-date partitions that the files speak of are replaced (the day
+    before an archive day included, for trips past midnight). Facts in them
+    that came from other files stay, and the latest per stop visit wins.
+    Returns the rebuilt dates.
+    """
     decoded = decode_files(archived)
-    events = flatten_events(decoded_entities(decoded), thresholds, time_zone)
+    events = flatten_events(decoded_entities(decoded), thresholds, time_zone).select(*FACT_COLUMNS)
     dates = sorted(r[0] for r in events.select("service_date").distinct().collect())
-    warehouse.replace_facts(keep_latest(events), dates)
+    others = (warehouse.facts().where(F.col("service_date").isin(dates))
+              .join(decoded.select("file_path"), "file_path", "left_anti").select(*FACT_COLUMNS))
+    warehouse.replace_facts(events.unionByName(others), dates)
     return dates
 
 
@@ -181,9 +187,9 @@ def fact_dates(warehouse: Warehouse) -> list[dt.date]:
 
 # -- timetable ----------------------------------------------------------------------------
 
-# Facts must have a unique stop visit and these columns set.
-FACT_CONSTRAINTS = Constraints(
-    STOP_VISIT_KEY, ["observed_at", "route_id", "feed_timestamp", "hour_of_day", "day_of_week"])
+# Facts must have a unique stop visit and these columns set. The warehouse
+# refuses fact rows that don't.
+FACT_CONSTRAINTS = Constraints(STOP_VISIT_KEY, FACT_REQUIRED)
 
 
 def timetable_constraints(table: str, with_casts: bool = True) -> Constraints:

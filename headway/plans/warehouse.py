@@ -1,25 +1,30 @@
 """The tables of one deployment and the writes that keep them consistent.
 
 Tables are Parquet catalog tables under one location: the stop delay fact
-table and both rollups partitioned by service_date, the poll log, the raw
-archive partitioned by archive_date, and six timetable tables. Writes:
-
-* facts are upserted by stop visit, rewriting only the service-date
-  partitions a batch touches (dynamic partition overwrite), or appended to a
-  fact log that readers merge on read and compaction folds in later, so a
-  frequent micro-batch costs its own size rather than its dates' size;
+table partitioned by service_date and trip, both rollups by service_date, the
+poll log and the raw archive by day, and six timetable tables. Writes:
+
+* facts are upserted by stop visit, rewriting only the partitions a batch
+  touches (dynamic partition overwrite): a partition holds the trips of one
+  service date that share a hash. Or they are appended to a fact log that
+  readers merge on read and compaction folds in later, so a frequent
+  micro-batch costs its own size. A batch that lacks a required value is
+  refused before anything is written;
 * rollup dates are replaced, and a requested date with no rows is emptied;
 * the poll log is appended, skipping snapshots already logged, with ids
   continuing from the previous maximum;
-* timetable tables are replaced in full, only after validation.
+* timetable tables are replaced in full, only after validation: the new rows
+  go to a folder of their own, to which the table is switched once they are
+  complete. Readers and a writer that fails midway keep the old rows.
 """
 
 from __future__ import annotations
 
 import hashlib
+import uuid
 from contextlib import contextmanager
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
@@ -35,31 +40,44 @@ ARCHIVE = T.StructType([
     T.StructField("payload", T.BinaryType(), False),
 ])
 
-# name -> (schema, partition column or None, extra table options)
-TABLES: dict[str, tuple[T.StructType, str | None, dict[str, str]]] = {
-    "stop_delay_events": (S.STOP_DELAY_EVENTS, "service_date", {}),
+# Partitions of a service date in the fact table. An upsert of few trips
+# rewrites few of them; the number must stay the same for a location.
+TRIP_PARTITIONS = 8
+TRIP_PARTITION = T.StructField("trip_partition", T.IntegerType(), False)
+
+# name -> (schema, partition columns, extra table options)
+TABLES: dict[str, tuple[T.StructType, tuple[str, ...], dict[str, str]]] = {
+    "stop_delay_events": (T.StructType([*S.STOP_DELAY_EVENTS.fields, TRIP_PARTITION]),
+                          ("service_date", "trip_partition"), {}),
     # Appended fact rows not yet folded into stop_delay_events.
-    "fact_log": (S.STOP_DELAY_EVENTS, "service_date", {}),
-    "rejected_updates": (S.REJECTED_UPDATES, None, {}),
-    "daily_route_summary": (S.DAILY_ROUTE_SUMMARY, "service_date", {}),
-    "hourly_route_summary": (S.HOURLY_ROUTE_SUMMARY, "service_date", {}),
-    "poll_log": (S.POLL_LOG, None, {}),
-    "snapshot_archive": (ARCHIVE, "archive_date", {"compression": "gzip"}),
-    "gtfs_routes": (S.GTFS_ROUTES, None, {}),
-    "gtfs_stops": (S.GTFS_STOPS, None, {}),
-    "gtfs_trips": (S.GTFS_TRIPS, None, {}),
-    "gtfs_stop_times": (S.GTFS_STOP_TIMES, None, {}),
-    "gtfs_calendar": (S.GTFS_CALENDAR, None, {}),
-    "gtfs_calendar_dates": (S.GTFS_CALENDAR_DATES, None, {}),
+    "fact_log": (S.STOP_DELAY_EVENTS, ("service_date",), {}),
+    "rejected_updates": (S.REJECTED_UPDATES, (), {}),
+    "daily_route_summary": (S.DAILY_ROUTE_SUMMARY, ("service_date",), {}),
+    "hourly_route_summary": (S.HOURLY_ROUTE_SUMMARY, ("service_date",), {}),
+    "poll_log": (S.POLL_LOG, (), {}),
+    "snapshot_archive": (ARCHIVE, ("archive_date",), {"compression": "gzip"}),
+    "gtfs_routes": (S.GTFS_ROUTES, (), {}),
+    "gtfs_stops": (S.GTFS_STOPS, (), {}),
+    "gtfs_trips": (S.GTFS_TRIPS, (), {}),
+    "gtfs_stop_times": (S.GTFS_STOP_TIMES, (), {}),
+    "gtfs_calendar": (S.GTFS_CALENDAR, (), {}),
+    "gtfs_calendar_dates": (S.GTFS_CALENDAR_DATES, (), {}),
 }
 
 
-def _ddl(schema: T.StructType) -> str:
-    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
+class ConstraintViolation(ValueError):
+    """Rows that a table doesn't take; nothing of their batch was written."""
+
 
+def trip_partition() -> Column:
+    return F.pmod(F.hash("trip_id"), F.lit(TRIP_PARTITIONS)).alias("trip_partition")
 
-def _sql_date(value) -> str:
-    return f"DATE'{value.isoformat()}'"
+
+_VERSION = "version-"  # folders of tables that are replaced in full, in the order of their names
+
+
+def _ddl(schema: T.StructType) -> str:
+    return ", ".join(f"`{f.name}` {f.dataType.simpleString()}" for f in schema.fields)
 
 
 class Warehouse:
@@ -80,16 +98,27 @@ class Warehouse:
                        f"LOCATION '{self.location}'")
         for name, (schema, partition, options) in TABLES.items():
             registered = self.spark.catalog.tableExists(self.name(name))
-            parts = f" PARTITIONED BY (`{partition}`)" if partition else ""
+            parts = f" PARTITIONED BY ({', '.join(partition)})" if partition else ""
             opts = (" OPTIONS (" + ", ".join(f"'{k}' '{v}'" for k, v in options.items()) + ")"
                     if options else "")
             self.spark.sql(
                 f"CREATE TABLE IF NOT EXISTS {self.name(name)} ({_ddl(schema)}) USING parquet"
-                f"{opts}{parts} LOCATION '{self.location}/{name}'")
+                f"{opts}{parts} LOCATION '{self._latest_version(name)}'")
             if partition and not registered and self._exists(f"{self.location}/{name}"):
                 # A table folder written by an earlier session: register its partitions.
                 self.spark.sql(f"ALTER TABLE {self.name(name)} RECOVER PARTITIONS")
 
+    def _latest_version(self, table: str) -> str:
+        """Folder of a table's rows: that of its last complete replacement, if any."""
+        versions = self._matches(f"{self.location}/{table}/{_VERSION}*/_SUCCESS")
+        return max(versions).rsplit("/", 1)[0] if versions else f"{self.location}/{table}"
+
+    def _matches(self, pattern: str) -> list[str]:
+        """Paths that match a glob pattern."""
+        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+        found = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+        return [status.getPath().toString() for status in found or []]
+
     def path_exists(self, location: str) -> bool:
         return self._exists(location)
 
@@ -128,46 +157,70 @@ class Warehouse:
         with self._dynamic_overwrite(rows.sparkSession):
             rows.select(*self._columns(table)).write.insertInto(self.name(table), overwrite=True)
 
-    def _empty_partition(self, table: str, column: str, value) -> None:
+    def _held_partitions(self, table: str) -> list[dict[str, str]]:
+        """The partitions that a table has: values by column, as text."""
+        rows = self.spark.sql(f"SHOW PARTITIONS {self.name(table)}").collect()
+        return [dict(part.split("=", 1) for part in r[0].split("/")) for r in rows]
+
+    def _empty_partition(self, table: str, values: dict[str, str]) -> None:
         """Remove every row of one partition."""
         schema, _, _ = TABLES[table]
         cols = ", ".join(f"CAST(NULL AS {f.dataType.simpleString()}) AS `{f.name}`"
-                         for f in schema.fields if f.name != column)
-        self.spark.sql(f"INSERT OVERWRITE TABLE {self.name(table)} "
-                       f"PARTITION (`{column}` = {_sql_date(value)}) SELECT {cols} WHERE false")
+                         for f in schema.fields if f.name not in values)
+        spec = ", ".join(f"`{column}` = '{value}'" for column, value in values.items())
+        self.spark.sql(f"INSERT OVERWRITE TABLE {self.name(table)} PARTITION ({spec}) SELECT {cols} WHERE false")
 
     # -- facts -------------------------------------------------------------------------
 
-    def _stage(self, events: DataFrame) -> tuple[DataFrame, int, list]:
-        """Write a batch once to the checkpoint folder (cutting its lineage);
-        return it with its row count and service dates."""
+    def _checked(self, facts: DataFrame) -> DataFrame:
+        """Write fact rows once to the checkpoint folder, which cuts their
+        lineage; refuse them if a required column holds a null. Nulls are
+        counted while the rows are written."""
         ensure_checkpoint_dir(self.spark)
-        batch = events.select(*S.FACT_COLUMNS).checkpoint(eager=True)
-        summary = batch.agg(F.count(F.lit(1)).alias("n"),
-                            F.collect_set("service_date").alias("dates")).first()
-        return batch, int(summary["n"]), sorted(summary["dates"] or [])
-
-    def _merge_into_base(self, extra: DataFrame, dates: list) -> None:
-        """Rewrite the base partitions of `dates` as keep-latest over their
-        current rows and `extra`."""
-        current = self.table("stop_delay_events").where(F.col("service_date").isin(dates))
-        merged = keep_latest(current.select(*S.FACT_COLUMNS).unionByName(extra))
-        # Files sorted by route within each date let route filters skip row groups.
-        self._overwrite_partitions("stop_delay_events",
-                                   merged.sortWithinPartitions("service_date", "route_id"))
+        nulls = Observation()
+        required = [*S.STOP_VISIT_KEY, *S.FACT_REQUIRED]
+        rows = facts.select(*S.FACT_COLUMNS).observe(
+            nulls, *(F.count_if(F.col(c).isNull()).alias(c) for c in required)).checkpoint(eager=True)
+        missing = {column: n for column, n in nulls.get.items() if n}
+        if missing:
+            raise ConstraintViolation(f"stop_delay_events: rows without a value, by column: {missing}")
+        return rows
+
+    def _stage(self, events: DataFrame) -> tuple[DataFrame, int, list]:
+        """A checked batch with its row count and service dates."""
+        batch = self._checked(events)
+        per_date = batch.groupBy("service_date").count().collect()  # a row per date
+        return batch, sum(r["count"] for r in per_date), sorted(r["service_date"] for r in per_date)
+
+    def _merge_into_base(self, extra: DataFrame) -> None:
+        """Rewrite the base partitions that `extra` touches as keep-latest over
+        their current rows and `extra`."""
+        extra = extra.withColumn("trip_partition", trip_partition())
+        touched: dict = {}
+        for r in extra.select("service_date", "trip_partition").distinct().collect():  # partitions, not rows
+            touched.setdefault(r["service_date"], []).append(r["trip_partition"])
+        where = F.lit(False)
+        for day, parts in touched.items():
+            where |= (F.col("service_date") == F.lit(day)) & F.col("trip_partition").isin(parts)
+        partition = ["service_date", "trip_partition"]
+        rows = (self.table("stop_delay_events").where(where).unionByName(extra)
+                .repartition(*partition))  # a file per partition; serves keep-latest too
+        # Files sorted by route let route filters skip row groups.
+        self._overwrite_partitions("stop_delay_events", keep_latest(rows, "trip_partition")
+                                   .sortWithinPartitions(*partition, "route_id"))
 
     def upsert_facts(self, events: DataFrame) -> tuple[int, list]:
         """Insert or replace whole fact rows by stop visit; returns the batch's
         event count and the service dates it touched.
 
-        The staged batch is merged with the touched service dates, which are
-        rewritten; other dates are not touched. Keeping the greatest
+        The staged batch is merged with the partitions that hold its trips,
+        which are rewritten; no other file changes. Keeping the greatest
         (observed_epoch, file_path, entity_index, update_index) per visit
         makes the result independent of batch order and of replays.
         """
         batch, n, dates = self._stage(events)
         if dates:
-            self._merge_into_base(batch, dates)
+            self._merge_into_base(batch)
         return n, dates
 
     def append_facts(self, events: DataFrame) -> tuple[int, list]:
@@ -188,15 +241,22 @@ class Warehouse:
         dates = sorted(r[0] for r in log.select("service_date").distinct().collect())
         if not dates:
             return []
-        pending = log.where(F.col("service_date").isin(dates)).select(*S.FACT_COLUMNS)
-        self._merge_into_base(pending, dates)
+        self._merge_into_base(log.where(F.col("service_date").isin(dates)).select(*S.FACT_COLUMNS))
         for day in dates:
-            self._empty_partition("fact_log", "service_date", day)
+            self._empty_partition("fact_log", {"service_date": day.isoformat()})
         return dates
 
     def replace_facts(self, rows: DataFrame, dates: list) -> None:
-        """Make `rows` the complete content of the fact table for `dates`."""
-        self.replace_dates("stop_delay_events", rows.select(*S.FACT_COLUMNS), dates)
+        """Make `rows`, the latest per stop visit, the complete content of the
+        fact table for `dates`."""
+        facts = self._checked(keep_latest(rows)).withColumn("trip_partition", trip_partition())
+        written = {(r[0].isoformat(), str(r[1])) for r in facts.select("service_date", "trip_partition").distinct().collect()}
+        self._overwrite_partitions("stop_delay_events", facts.repartition("service_date", "trip_partition"))
+        days = {day.isoformat() for day in dates}
+        for table in ("stop_delay_events", "fact_log"):
+            for part in self._held_partitions(table):
+                if part["service_date"] in days and tuple(part.values()) not in written:
+                    self._empty_partition(table, part)
 
     def facts(self) -> DataFrame:
         """The fact table as readers see it: the base table, merged on read
@@ -227,11 +287,10 @@ class Warehouse:
         staged = rows.checkpoint(eager=True)
         written = {r[0] for r in staged.select("service_date").distinct().collect()}
         self._overwrite_partitions(table, staged)
-        held = {r[0].partition("=")[2]
-                for r in self.spark.sql(f"SHOW PARTITIONS {self.name(table)}").collect()}
-        for day in sorted(set(dates) - written):
-            if day.isoformat() in held:
-                self._empty_partition(table, "service_date", day)
+        gone = {day.isoformat() for day in set(dates) - written}
+        for part in self._held_partitions(table):
+            if part["service_date"] in gone:
+                self._empty_partition(table, part)
 
     def replace_rollup_dates(self, table: str, rows: DataFrame, dates: list) -> None:
         self.replace_dates(table, rows, dates)
@@ -277,7 +336,8 @@ class Warehouse:
                  .select(archive_date(F.col("path")).alias("archive_date"),
                          "path", "landed_at", "payload"))
         days = [r[0] for r in fresh.select("archive_date").distinct().collect()]
-        have = self.table("snapshot_archive").where(F.col("archive_date").isin(days))
+        # Files outside a day folder have no date.
+        have = self.table("snapshot_archive").where(F.col("archive_date").isin(days) | F.col("archive_date").isNull())
         new = fresh.join(have.select("path"), "path", "left_anti")
         new.select(*self._columns("snapshot_archive")).write.insertInto(
             self.name("snapshot_archive"))
@@ -285,8 +345,14 @@ class Warehouse:
     # -- timetable ---------------------------------------------------------------------
 
     def replace_table(self, table: str, rows: DataFrame) -> None:
-        """Replace a whole unpartitioned table. The overwrite deletes the old
-        rows first, so all rows are computed before it starts."""
-        ensure_checkpoint_dir(self.spark)
-        rows = rows.checkpoint(eager=True)
-        rows.select(*self._columns(table)).write.insertInto(self.name(table), overwrite=True)
+        """Replace a whole unpartitioned table.
+
+        The rows are written to a new folder first; one catalog statement then
+        switches the table to it. Earlier folders stay for readers that
+        still use them.
+        """
+        versions = self._matches(f"{self.location}/{table}/{_VERSION}*")
+        last = max((int(v.rsplit(_VERSION, 1)[1][:8]) for v in versions), default=0)
+        folder = f"{self.location}/{table}/{_VERSION}{last + 1:08d}-{uuid.uuid4().hex[:8]}"
+        rows.select(*self._columns(table)).write.parquet(folder)
+        self.spark.sql(f"ALTER TABLE {self.name(table)} SET LOCATION '{folder}'")

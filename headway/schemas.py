@@ -60,6 +60,9 @@ DELAY_EVENT_COLUMNS = [
 # Key of a stop visit; the fact table holds one row per key.
 STOP_VISIT_KEY = ["trip_id", "stop_id", "stop_sequence", "service_date"]
 
+# Further columns of a fact row that must have a value.
+FACT_REQUIRED = ["observed_at", "route_id", "feed_timestamp", "hour_of_day", "day_of_week"]
+
 # Order that picks the latest prediction of a stop visit (greatest wins).
 LATEST_ORDER = ["observed_epoch", "file_path", "entity_index", "update_index"]
 

@@ -44,25 +44,6 @@ def relative_path(path_col: F.Column, root: str) -> F.Column:
     return F.regexp_extract(path_col, re.escape(_strip_scheme(root)) + "/(.*)$", 1)
 
 
-def _listed_files(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame]:
-    """Paths of all snapshot files under `root`, and path, length and content of those that aren't empty."""
-    content = (spark.read.format("binaryFile")
-               .option("recursiveFileLookup", "true")
-               .option("pathGlobFilter", SNAPSHOT_GLOB)
-               .load(root))
-    # The binary reader drops zero-byte files; the file index still lists them.
-    # The index gives names as URIs, in which a space is %20.
-    listed = spark.createDataFrame([(unquote(p),) for p in content.inputFiles()], "full_path string")
-    return (listed.select(relative_path(F.col("full_path"), root).alias("path")),
-            content.select(relative_path(F.col("path"), root).alias("path"), "length", "content"))
-
-
-def empty_files(spark: SparkSession, root: str) -> DataFrame:
-    """The zero-byte snapshot files under `root`: path and payload."""
-    listed, content = _listed_files(spark, root)
-    return listed.join(content.select("path"), "path", "left_anti").withColumn("payload", F.lit(b""))
-
-
 def snapshot_scan(spark: SparkSession, root: str) -> DataFrame:
     """Every landed snapshot file under `root`, zero-byte files included.
 
@@ -71,16 +52,22 @@ def snapshot_scan(spark: SparkSession, root: str) -> DataFrame:
     Columns: path (relative to root), observed_epoch and observed_at from the
     name, archive_date from the day folder, length, payload (bytes unchanged).
     """
-    listed, content = _listed_files(spark, root)
-    files = listed.join(content, "path", "left")
+    content = (spark.read.format("binaryFile")
+               .option("recursiveFileLookup", "true")
+               .option("pathGlobFilter", SNAPSHOT_GLOB)
+               .load(root))
+    # The binary reader drops zero-byte files; the file index still lists them.
+    # The index gives names as URIs, in which a space is %20. Only paths are joined.
+    listed = spark.createDataFrame([(unquote(p),) for p in content.inputFiles()], "full_path string")
+    filled = content.select(relative_path(F.col("path"), root).alias("path"), "length", "content")
+    empty = (listed.select(relative_path(F.col("full_path"), root).alias("path"))
+             .join(filled.select("path"), "path", "left_anti")
+             .select("path", F.lit(0).cast("bigint").alias("length"), F.lit(b"").alias("content")))
     epoch = name_epoch(F.col("path"))
-    return (files
-            .select("path", epoch.alias("observed_epoch"),
-                    F.timestamp_add("SECOND", epoch, F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'"))
-                    .alias("observed_at"),
-                    archive_date(F.col("path")).alias("archive_date"),
-                    F.coalesce(F.col("length"), F.lit(0).cast("bigint")).alias("length"),
-                    F.coalesce(F.col("content"), F.lit(b"")).alias("payload")))
+    return filled.unionByName(empty).select(
+        "path", epoch.alias("observed_epoch"),
+        F.timestamp_add("SECOND", epoch, F.expr("TIMESTAMP_NTZ'1970-01-01 00:00:00'")).alias("observed_at"),
+        archive_date(F.col("path")).alias("archive_date"), "length", F.col("content").alias("payload"))
 
 
 def _decoder_for(arrow_schema: pa.Schema, make_decoder) -> Callable:

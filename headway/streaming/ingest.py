@@ -5,7 +5,7 @@ Two landing layouts are read as file streams:
 * decoded snapshots: Parquet files of LANDED_SNAPSHOT rows (one row per
   snapshot: header fields and its entities in feed order);
 * raw files: `<feed>/YYYYMMDD/trip_updates_YYYYMMDD_HHMMSS.pb.gz`, read
-  with the binary file source and decoded on executors.
+  from recent day folders and decoded on executors.
 
 Each micro-batch goes through `foreachBatch` into the same batch jobs as a
 replay: the fact upsert keeps the greatest (observed_epoch, file_path,
@@ -26,19 +26,11 @@ from pyspark.sql.streaming import StreamingQuery
 
 from headway.config import POLL_INTERVAL_SECONDS
 from headway.operators.events import flatten_events, snapshot_entities
-from headway.operators.health import decoded_snapshot_counts, poll_records, snapshot_event_counts
+from headway.operators.health import poll_records, snapshot_event_counts
 from headway.plans import jobs
 from headway.plans.warehouse import Warehouse
 from headway.schemas import DELAY_EVENT_COLUMNS, FEED_ENTITY
-from headway.sources.raw_files import SNAPSHOT_GLOB, empty_files
-
-# Columns of Spark's binary file source.
-BINARY_FILE = T.StructType([
-    T.StructField("path", T.StringType(), False),
-    T.StructField("modificationTime", T.TimestampType(), False),
-    T.StructField("length", T.LongType(), False),
-    T.StructField("content", T.BinaryType()),
-])
+from headway.sources.landed_files import FORMAT, LandedFiles
 
 # A decoded snapshot as it lands for streaming.
 LANDED_SNAPSHOT = T.StructType([
@@ -71,17 +63,11 @@ def read_landed_snapshots(spark: SparkSession, landing: str,
     return reader.parquet(landing)
 
 
-def read_raw_files(spark: SparkSession, root: str, files_per_batch: int | None = None) -> DataFrame:
-    """Stream of raw snapshot files landing under `root` (path relative to root)."""
-    from headway.sources.raw_files import relative_path
-
-    reader = (spark.readStream.format("binaryFile").schema(BINARY_FILE)
-              .option("recursiveFileLookup", "true")
-              .option("pathGlobFilter", SNAPSHOT_GLOB))
-    if files_per_batch:
-        reader = reader.option("maxFilesPerTrigger", files_per_batch)
-    return reader.load(root).select(relative_path(F.col("path"), root).alias("path"),
-                                    F.col("content").alias("payload"))
+def read_raw_files(spark: SparkSession, root: str, days_back: int = 1) -> DataFrame:
+    """Stream of raw snapshot files landing under `root`: path relative to root,
+    and payload. Zero-byte files are included; see sources.landed_files."""
+    spark.dataSource.register(LandedFiles)
+    return spark.readStream.format(FORMAT).option("days_back", days_back).load(root)
 
 
 def _start(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpoint: str,
@@ -131,18 +117,16 @@ def stream_ingest(spark: SparkSession, landing: str, warehouse: Warehouse, check
 
 
 def stream_raw_ingest(spark: SparkSession, root: str, warehouse: Warehouse, checkpoint: str,
-                      files_per_batch: int | None = None,
-                      available_now: bool = False) -> StreamingQuery:
-    """Decode, upsert and log raw files as they land, zero-byte files included."""
+                      available_now: bool = False, compact_every: int = 10) -> StreamingQuery:
+    """Decode and log raw files as they land, zero-byte files included, and add
+    their facts to the fact log, which every `compact_every`-th batch folds
+    into the base table. A batch costs its own files, not those before it."""
     def handle(batch: DataFrame, batch_id: int) -> None:
-        # The file source delivers each path once: no copies to remove.
-        jobs.ingest(warehouse, raw_files=batch, unique_files=True)
-        # It has no rows for zero-byte files; the log skips those it already holds.
-        failed = jobs.decode_files(empty_files(spark, root), distinct=False)
-        warehouse.append_poll_log(poll_records(decoded_snapshot_counts(failed)))
-
-    return _start(read_raw_files(spark, root, files_per_batch), handle, checkpoint,
-                  available_now, "headway_raw_ingest")
+        jobs.ingest(warehouse, raw_files=batch, unique_files=True, append=True)
+        if batch_id % compact_every == compact_every - 1:
+            warehouse.compact_facts()
+
+    return _start(read_raw_files(spark, root), handle, checkpoint, available_now, "headway_raw_ingest")
 
 
 def stream_poll_health(spark: SparkSession, landing: str, warehouse: Warehouse, checkpoint: str,

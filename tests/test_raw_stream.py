@@ -4,6 +4,7 @@ import gzip
 import os
 
 from headway.plans.warehouse import Warehouse
+from headway.sources.landed_files import Files, LandedFilesReader
 from headway.streaming.ingest import stream_raw_ingest
 
 
@@ -20,3 +21,31 @@ def test_zero_byte_files_are_logged_once(spark, scratch):
         stream_raw_ingest(spark, f"{scratch}/landing", warehouse, f"{scratch}/checkpoint", available_now=True).awaitTermination()
     log = [r.file_path[-12:-6] for r in warehouse.table("poll_log").orderBy("file_path").collect()]
     assert log == ["080000", "080100", "080200"]
+
+
+def test_a_batch_lists_recent_folders_only(scratch, monkeypatch):
+    clock = iter(range(1_700_000_000, 1_800_000_000))
+
+    def land(day, name, data=b"x"):
+        path = f"{scratch}/feed/{day}/trip_updates_{name}.pb.gz"
+        os.makedirs(os.path.dirname(path), exist_ok=True)
+        with open(path, "wb") as file:
+            file.write(data)
+        os.utime(path, (0, next(clock)))
+
+    for day in ("20240101", "20240102", "20240103"):
+        land(day, "a")
+    reader = LandedFilesReader({"path": f"file:{scratch}", "overlap_seconds": "0"})
+    listed, plain = [], reader._list
+    monkeypatch.setattr(reader, "_list", lambda folder: listed.append(folder) or plain(folder))
+    first = reader.latestOffset()
+    assert [len(p.paths) for p in reader.partitions(reader.initialOffset(), first)] == [3]
+    land("20240102", "late", b"")
+    land("20240104", "b")
+    land("20240101", "too late")
+    listed.clear()
+    second = reader.latestOffset()
+    late = [path for part in reader.partitions(first, second) for path in part.paths]
+    assert late == ["feed/20240102/trip_updates_late.pb.gz", "feed/20240104/trip_updates_b.pb.gz"]
+    assert "feed/20240101" not in listed and set(listed) >= {"feed/20240102", "feed/20240104"}
+    assert [b.to_pylist() for b in reader.read(Files(late))] == [[{"path": late[0], "payload": b""}, {"path": late[1], "payload": b"x"}]]
