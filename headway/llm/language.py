@@ -135,11 +135,12 @@ def _text_scores(model: LanguageModel, column: pa.Array) -> np.ndarray:
 
 
 def predict(docs: DataFrame, model: LanguageModel) -> DataFrame:
-    """All columns of `docs` with lang_pred and score (0 to 1) added.
+    """All columns of `docs` with lang_pred and score (0 to 1) added, or replaced if it has them.
 
     Only the text counts. Texts that are null or hold no letter are `und`
     with score 0, as is every text if the model knows no language.
     """
+    docs = docs.drop("lang_pred", "score")
     schema = docs.withColumns({"lang_pred": F.lit(""), "score": F.lit(0.0)}).schema
 
     def label(batches):

@@ -141,7 +141,7 @@ def revealing_terms(docs: DataFrame, disclosure: float = 0.8, chance: float = 0.
 
 
 def find_private(docs: DataFrame, **options) -> DataFrame:
-    """All columns of `docs` and `spans`: array of (kind, start, end, value).
+    """All columns of `docs` and `spans`, which replaces one of that name: array of (kind, start, end, value).
 
     Spans come by kind (email, ip, card, phone, term), then start; ends are
     exclusive, positions count code points. A null text has none.
@@ -181,13 +181,17 @@ def mask(text: Column, spans: Column) -> Column:
 
 
 def mask_private(docs: DataFrame, **options) -> DataFrame:
-    """`docs` with personal data and revealing terms masked in `text`; same columns and rows."""
-    found = find_private(docs, **options)
-    text = mask(F.col("text"), F.col("spans"))
-    changes = {"text": text}
+    """`docs` with personal data and revealing terms masked in `text`; same columns and rows.
+
+    Other columns stay as they are, whatever their names, but for n_chars.
+    """
+    found = find_private(docs.select("doc_id", "text", F.struct("*").alias("row")), **options)
+    # In a step of its own: beside a new column named `text`, lambdas would read that one.
+    masked = found.select("row", mask(F.col("text"), F.col("spans")).alias("masked"))
+    changed = {"text": F.col("masked")}
     if "n_chars" in docs.columns:
-        changes["n_chars"] = F.coalesce(F.length(text), F.col("n_chars")).cast(docs.schema["n_chars"].dataType)
-    return found.withColumns(changes).select(*docs.columns)
+        changed["n_chars"] = F.coalesce(F.length("masked"), F.col("row.n_chars")).cast(docs.schema["n_chars"].dataType)
+    return masked.select(*(changed.get(c, F.col("row")[c]).alias(c) for c in docs.columns))
 
 
 def span_digests(docs: DataFrame, **options) -> DataFrame:

@@ -192,7 +192,10 @@ def similar_documents(docs: DataFrame, percent: int = 75, id_col: str = "doc_id"
 def keep_one_of_each(docs: DataFrame, percent: int = 75) -> DataFrame:
     """`docs` with the lowest doc_id of each group of similar documents only; same columns.
 
-    Of rows that share an id and are kept, one remains.
+    Rows without an id stay. Of rows that share an id and are kept, one remains.
     """
-    kept = similar_documents(docs, percent).where("component_id = doc_id or component_id is null").select("doc_id").distinct()
-    return join_measured(docs, kept, "doc_id", "left_semi", most_rows=2_000_000)
+    ids = (similar_documents(docs, percent).where("component_id = doc_id").groupBy("doc_id").count()).checkpoint()
+    kept = join_measured(docs, ids.select("doc_id"), "doc_id", "left_semi", most_rows=2_000_000)
+    if not ids.where("count > 1").isEmpty():
+        kept = kept.dropDuplicates(["doc_id"])
+    return kept.unionByName(docs.where("doc_id IS NULL"))
