@@ -72,6 +72,48 @@ def daily_route_summary(facts: DataFrame, thresholds: Thresholds = Thresholds())
     return _daily_shape(counted.fillna(0, list(_COVERAGE)))
 
 
+def route_counts(facts: DataFrame, source: Column) -> DataFrame:
+    """What daily and hourly rollups need of facts with an arrival delay, as
+    counts (ROUTE_COUNTS). Counts of several sources add up, so a source that
+    doesn't change is counted once."""
+    nothing = F.lit(None)
+    delay = F.struct(F.lit("delay").alias("kind"), F.col("hour_of_day").cast("tinyint").alias("hour_of_day"), F.col("arrival_delay"),
+                     F.col("is_on_time"), nothing.cast("string").alias("id"))
+    ids = [F.struct(F.lit(kind).alias("kind"), nothing.cast("tinyint").alias("hour_of_day"), nothing.cast("int").alias("arrival_delay"),
+                    nothing.cast("boolean").alias("is_on_time"), F.col(c).alias("id")) for kind, c in _COVERAGE.items()]
+    seen = with_arrival_delay(facts).select("service_date", "route_id", source.alias("source"), F.explode(F.array(delay, *ids)).alias("v"))
+    return (seen.select("service_date", "route_id", "source", "v.*").where("kind = 'delay' OR id IS NOT NULL")
+            .groupBy("service_date", "route_id", "source", "kind", "hour_of_day", "arrival_delay", "is_on_time", "id")
+            .agg(F.count(F.lit(1)).alias("facts")))
+
+
+def daily_from_counts(counts: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
+    """daily_route_summary of the facts that were counted."""
+    delay, n = F.col("arrival_delay"), F.col("facts")
+    facts_where = lambda condition: F.coalesce(F.sum(F.when(condition, n)), F.lit(0))
+    measures = counts.where("kind = 'delay'").groupBy("service_date", "route_id").agg(
+        F.sum(n).alias("n"),
+        facts_where(F.col("is_on_time")).alias("on_time"),
+        facts_where(delay < F.lit(thresholds.early)).alias("early"),
+        facts_where(delay > F.lit(thresholds.late)).alias("late"),
+        (F.sum(delay * n) / F.sum(n)).alias("mean"),
+        F.percentile(delay, [0.5, 0.95], n).alias("q"),
+        F.max(delay).alias("max_delay"),
+        F.min(delay).alias("min_delay"),
+    )
+    ids = counts.where("kind != 'delay'").select("service_date", "route_id", "kind", "id").distinct()
+    coverage = ids.groupBy("service_date", "route_id").agg(*(F.count_if(F.col("kind") == kind).alias(kind) for kind in _COVERAGE))
+    return _daily_shape(measures.join(coverage, ["service_date", "route_id"], "left").fillna(0, list(_COVERAGE)))
+
+
+def hourly_from_counts(counts: DataFrame) -> DataFrame:
+    """hourly_route_summary of the facts that were counted."""
+    n = F.col("facts")
+    return _hourly_shape(counts.where("kind = 'delay'").groupBy("service_date", "route_id", "hour_of_day").agg(
+        F.sum(n).alias("n"), F.coalesce(F.sum(F.when(F.col("is_on_time"), n)), F.lit(0)).alias("on_time"),
+        (F.sum(F.col("arrival_delay") * n) / F.sum(n)).alias("mean")))
+
+
 def stop_otp_daily(facts: DataFrame, thresholds: Thresholds = Thresholds()) -> DataFrame:
     """Per service date and stop, over all routes: counts, delay statistics
     and on-time percentage of facts with an arrival delay."""
@@ -142,6 +184,10 @@ def hourly_route_summary(facts: DataFrame) -> DataFrame:
         F.count_if(F.col("is_on_time")).alias("on_time"),
         F.avg("arrival_delay").alias("mean"),
     )
+    return _hourly_shape(g)
+
+
+def _hourly_shape(g: DataFrame) -> DataFrame:
     return g.select(
         "service_date", "route_id", F.col("hour_of_day").cast("tinyint").alias("hour_of_day"),
         F.col("n").cast("int").alias("total_observations"),

@@ -122,15 +122,14 @@ def _dates(start: dt.date, end: dt.date) -> list[dt.date]:
 
 def run_rollups(warehouse: Warehouse, dates: list[dt.date],
                 thresholds: Thresholds = Thresholds()) -> None:
-    """Recompute the daily and hourly rollups of `dates` from the fact table
-    and make them the only rollup rows of those dates."""
+    """Bring the daily and hourly rollups of `dates` up to date with the fact
+    table and make them the only rollup rows of those dates. Of the facts,
+    only files that are new since the last run are read."""
     if not dates:
         return
-    facts = warehouse.facts().where(F.col("service_date").isin(dates))
-    warehouse.replace_rollup_dates(
-        "daily_route_summary", rollups.daily_route_summary(facts, thresholds), dates)
-    warehouse.replace_rollup_dates(
-        "hourly_route_summary", rollups.hourly_route_summary(facts), dates)
+    counts = warehouse.counted_facts(dates)
+    warehouse.replace_rollup_dates("daily_route_summary", rollups.daily_from_counts(counts, thresholds), dates)
+    warehouse.replace_rollup_dates("hourly_route_summary", rollups.hourly_from_counts(counts), dates)
 
 
 def rollup_report(warehouse: Warehouse, start: dt.date, end: dt.date) -> DataFrame:

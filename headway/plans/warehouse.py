@@ -23,12 +23,14 @@ from __future__ import annotations
 import hashlib
 import uuid
 from contextlib import contextmanager
+from urllib.parse import unquote
 
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
 
 from headway import schemas as S
+from headway.operators import rollups
 from headway.operators.events import keep_latest
 from headway.operators.health import number_polls
 from headway.session import ensure_checkpoint_dir
@@ -52,6 +54,7 @@ TABLES: dict[str, tuple[T.StructType, tuple[str, ...], dict[str, str]]] = {
     # Appended fact rows not yet folded into stop_delay_events.
     "fact_log": (S.STOP_DELAY_EVENTS, ("service_date",), {}),
     "rejected_updates": (S.REJECTED_UPDATES, (), {}),
+    "route_counts": (S.ROUTE_COUNTS, ("service_date",), {}),
     "daily_route_summary": (S.DAILY_ROUTE_SUMMARY, ("service_date",), {}),
     "hourly_route_summary": (S.HOURLY_ROUTE_SUMMARY, ("service_date",), {}),
     "poll_log": (S.POLL_LOG, (), {}),
@@ -274,6 +277,28 @@ class Warehouse:
         (rejected.join(held, S.REJECTED_KEY, "left_anti").select(*self._columns("rejected_updates"))
          .write.insertInto(self.name("rejected_updates")))
 
+    def counted_facts(self, dates: list) -> DataFrame:
+        """Counts of the facts of `dates` (ROUTE_COUNTS), kept from one call to the next.
+
+        A fact file never changes, so only files written since the last call
+        are read. Counts of files that have been replaced are left out.
+        """
+        self.compact_facts()
+        facts = self.table("stop_delay_events").where(F.col("service_date").isin(dates))
+        # One write gives files in several partitions the same name.
+        days = {f"service_date={day.isoformat()}" for day in dates}
+        paths = ("/".join(unquote(path).split("/")[-3:]) for path in facts.inputFiles())  # of all dates
+        files = {path for path in paths if path.split("/")[0] in days}
+        counts = self.table("route_counts").where(F.col("service_date").isin(dates))
+        new = sorted(files - {r[0] for r in counts.select("source").distinct().collect()})
+        if new:
+            source = F.substring_index("_metadata.file_path", "/", -3)
+            names = {path.rsplit("/", 1)[1] for path in new}  # which other files aren't opened for
+            fresh = rollups.route_counts(facts.where(F.col("_metadata.file_name").isin(names) & source.isin(new)), source)
+            fresh.select(*self._columns("route_counts")).repartition("service_date").write.insertInto(self.name("route_counts"))
+        counts = self.table("route_counts").where(F.col("service_date").isin(dates))
+        return counts.where(F.col("source").isin(sorted(files)))
+
     # -- rollups -----------------------------------------------------------------------
 
     def replace_dates(self, table: str, rows: DataFrame, dates: list) -> None:

@@ -104,6 +104,20 @@ REJECTED_UPDATES = T.StructType([
 ])
 REJECTED_KEY = ["snapshot_id", "entity_index", "update_index"]
 
+# What rollups are made from: how many facts of one fact file have these values.
+# `kind` is "delay" (with hour, delay and on-time flag) or what `id` names.
+ROUTE_COUNTS = T.StructType([
+    T.StructField("service_date", T.DateType(), False),
+    T.StructField("route_id", T.StringType(), False),
+    T.StructField("source", T.StringType(), False),
+    T.StructField("kind", T.StringType(), False),
+    T.StructField("hour_of_day", T.ByteType()),
+    T.StructField("arrival_delay", T.IntegerType()),
+    T.StructField("is_on_time", T.BooleanType()),
+    T.StructField("id", T.StringType()),
+    T.StructField("facts", T.LongType(), False),
+])
+
 DAILY_ROUTE_SUMMARY = T.StructType([
     T.StructField("service_date", T.DateType(), False),
     T.StructField("route_id", T.StringType(), False),

@@ -3,6 +3,7 @@
 import datetime as dt
 import glob
 import os
+import random
 
 import pytest
 from headway.operators import rollups
@@ -99,3 +100,23 @@ def test_distinct_coverage(spark):
                                   "service_date date, route_id string, trip_id string, vehicle_id string, stop_id string, arrival_delay int")
     row = rollups.distinct_coverage(table).first()
     assert (row.trips, row.vehicles, row.stops) == (2, 1, 2)
+
+
+def test_rollups_after_several_batches_equal_a_full_recomputation(spark, scratch):
+    wh = Warehouse(spark, scratch)
+    days = [dt.date(2024, 3, 5), dt.date(2024, 3, 6)]
+    rng = random.Random(3)
+    for batch in range(3):
+        at = T0 + 60 * batch
+        rows = [trip(f"t{rng.randrange(12)}", rng.choice("12"), f"202403{rng.choice(['05', '06'])}",
+                     [stop(s, f"s{s}", rng.choice([None, -200, 10, 10, 400, 5000])) for s in range(4)],
+                     vehicle={"id": rng.choice([None, "", "v"]), "label": None}) for _ in range(9)]
+        jobs.ingest(wh, *frames(spark, [(batch, at, at, rows)]), append=batch == 1)
+        jobs.run_rollups(wh, days)
+        for table, whole in (("daily_route_summary", rollups.daily_route_summary), ("hourly_route_summary", rollups.hourly_route_summary)):
+            expected = whole(wh.facts())
+            assert sorted(map(tuple, wh.table(table).select(*expected.columns).collect())) == sorted(map(tuple, expected.collect()))
+    # Facts that didn't change aren't counted again.
+    held = wh.table("route_counts").count()
+    jobs.run_rollups(wh, days)
+    assert wh.table("route_counts").count() == held
