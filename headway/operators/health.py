@@ -59,14 +59,18 @@ def poll_records(snapshots: DataFrame, process_ms: Column | None = None) -> Data
 
     Feed time reads a missing header as epoch 0. Counts, feed time and
     process time are null for a snapshot that failed to decode; fetching
-    happens outside Spark, so fetch time is null.
+    happens outside Spark, so fetch time is null. A snapshot without a poll
+    time counts as polled when it landed, if `landed_micros` tells.
     """
     ok = F.col("decode_error").isNull()
     header = F.coalesce(F.col("header_timestamp"), F.lit(0).cast("bigint"))
     process = process_ms if process_ms is not None else F.lit(None)
+    polled_at = epoch_to_wall(F.col("observed_epoch"))
+    if "landed_micros" in snapshots.columns:
+        landed = F.timestamp_add("MICROSECOND", F.col("landed_micros"), epoch_to_wall(F.lit(0)))
+        polled_at = F.coalesce(polled_at, landed)
     return snapshots.select(
-        "file_path", "observed_epoch",
-        epoch_to_wall(F.col("observed_epoch")).alias("polled_at"),
+        "file_path", polled_at.alias("polled_at"),
         F.when(ok, F.col("events")).cast("int").alias("trip_updates_count"),
         F.lit(None).cast("int").alias("fetch_duration_ms"),
         F.when(ok, process).cast("int").alias("process_duration_ms"),
@@ -77,7 +81,7 @@ def poll_records(snapshots: DataFrame, process_ms: Column | None = None) -> Data
 
 def number_polls(records: DataFrame, first: Column | int = 1) -> DataFrame:
     """Give poll records ids first, first + 1, ... by poll time, then file path."""
-    numbered = number_rows(records, ["observed_epoch", "file_path"], "poll_id", first)
+    numbered = number_rows(records, ["polled_at", "file_path"], "poll_id", first)
     return numbered.select(*POLL_LOG_COLUMNS)
 
 
@@ -114,4 +118,4 @@ def decoded_snapshot_counts(decoded: DataFrame) -> DataFrame:
     counted = decoded.withColumn(
         "events", F.when(F.col("decode_error").isNull(),
                          F.coalesce(events, F.lit(0).cast("bigint"))))
-    return decoded_polls(counted, "events")
+    return decoded_polls(counted, "landed_micros", "events")

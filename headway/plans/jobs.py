@@ -31,7 +31,7 @@ from headway.session import ensure_checkpoint_dir
 from headway.sources.raw_files import decode_snapshots
 from headway.sources.timetable import SPECS, TIMETABLE, read_timetable_csv
 
-_SNAPSHOT_COLUMNS = ["file_path", "observed_epoch", "header_timestamp", "decode_error", "events"]
+_SNAPSHOT_COLUMNS = ["file_path", "observed_epoch", "landed_micros", "header_timestamp", "decode_error", "events"]
 
 
 def _union(frames: list[DataFrame]) -> DataFrame:
@@ -63,7 +63,8 @@ def ingest(warehouse: Warehouse, polls: DataFrame | None = None,
     if polls is not None:
         # Copies from repeated snapshots need no removal before keep-latest.
         entity_rows.append(snapshot_entities(polls, entities, distinct=False))
-        snapshots.append(snapshot_event_counts(polls, entities).select(*_SNAPSHOT_COLUMNS))
+        snapshots.append(snapshot_event_counts(polls, entities)
+                         .withColumn("landed_micros", F.lit(None).cast("bigint")).select(*_SNAPSHOT_COLUMNS))
     if raw_files is not None:
         decoded = decode_files(raw_files, distinct=not unique_files)
         entity_rows.append(decoded_entities(decoded))
@@ -89,6 +90,14 @@ def ingest(warehouse: Warehouse, polls: DataFrame | None = None,
             "stale_snapshots": int(health["stale"]), "dates": dates}
 
 
+def log_raw_files(warehouse: Warehouse, files: DataFrame) -> None:
+    """Add a poll log row for every raw file (path, landed_at, payload) that has
+    none yet, failed ones included. Facts stay as they are."""
+    started = time.monotonic()
+    counted = decoded_snapshot_counts(decode_files(files))
+    warehouse.append_poll_log(poll_records(counted, F.lit(int((time.monotonic() - started) * 1000))))
+
+
 def rebuild_from_archive(warehouse: Warehouse, archived: DataFrame,
                          thresholds: Thresholds = Thresholds(),
                          time_zone: str = DEFAULT_TIME_ZONE) -> list:

@@ -59,7 +59,14 @@ def poll_log(spark: SparkSession, root: str) -> DataFrame:
     polls, entities = decoded_snapshots(spark, root)
     wh = _warehouse(spark, "poll-log")
     wh.append_poll_log(health.poll_records(health.snapshot_event_counts(polls, entities)))
-    return wh.table("poll_log")
+    return wh.poll_log()
+
+
+def poll_log_raw(spark: SparkSession, root: str) -> DataFrame:
+    """Feed health log of the landed raw files, zero-byte and corrupt ones included."""
+    wh = _warehouse(spark, "poll-log-raw")
+    jobs.log_raw_files(wh, read_table(spark, root, "feed_files"))
+    return wh.poll_log()
 
 
 def feed_health_daily(spark: SparkSession, root: str) -> DataFrame:

@@ -33,7 +33,7 @@ from headway import schemas as S
 from headway.operators import rollups
 from headway.operators.events import keep_latest
 from headway.operators.health import number_polls
-from headway.session import ensure_checkpoint_dir
+from headway.session import ensure_checkpoint_dir, matching_paths
 
 ARCHIVE = T.StructType([
     T.StructField("archive_date", T.DateType(), False),
@@ -47,6 +47,8 @@ ARCHIVE = T.StructType([
 TRIP_PARTITIONS = 8
 TRIP_PARTITION = T.StructField("trip_partition", T.IntegerType(), False)
 
+POLL_DAY = T.StructField("polled_on", T.DateType())
+
 # name -> (schema, partition columns, extra table options)
 TABLES: dict[str, tuple[T.StructType, tuple[str, ...], dict[str, str]]] = {
     "stop_delay_events": (T.StructType([*S.STOP_DELAY_EVENTS.fields, TRIP_PARTITION]),
@@ -57,7 +59,9 @@ TABLES: dict[str, tuple[T.StructType, tuple[str, ...], dict[str, str]]] = {
     "route_counts": (S.ROUTE_COUNTS, ("service_date",), {}),
     "daily_route_summary": (S.DAILY_ROUTE_SUMMARY, ("service_date",), {}),
     "hourly_route_summary": (S.HOURLY_ROUTE_SUMMARY, ("service_date",), {}),
-    "poll_log": (S.POLL_LOG, (), {}),
+    "poll_log": (T.StructType([*S.POLL_LOG.fields, POLL_DAY]), ("polled_on",), {}),
+    # The highest id given to a poll, in one row.
+    "last_poll_id": (T.StructType([T.StructField("poll_id", T.IntegerType())]), (), {}),
     "snapshot_archive": (ARCHIVE, ("archive_date",), {"compression": "gzip"}),
     "gtfs_routes": (S.GTFS_ROUTES, (), {}),
     "gtfs_stops": (S.GTFS_STOPS, (), {}),
@@ -113,15 +117,9 @@ class Warehouse:
 
     def _latest_version(self, table: str) -> str:
         """Folder of a table's rows: that of its last complete replacement, if any."""
-        versions = self._matches(f"{self.location}/{table}/{_VERSION}*/_SUCCESS")
+        versions = matching_paths(self.spark, f"{self.location}/{table}/{_VERSION}*/_SUCCESS")
         return max(versions).rsplit("/", 1)[0] if versions else f"{self.location}/{table}"
 
-    def _matches(self, pattern: str) -> list[str]:
-        """Paths that match a glob pattern."""
-        path = self.spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
-        found = path.getFileSystem(self.spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
-        return [status.getPath().toString() for status in found or []]
-
     def path_exists(self, location: str) -> bool:
         return self._exists(location)
 
@@ -328,27 +326,32 @@ class Warehouse:
 
     def append_poll_log(self, records: DataFrame) -> None:
         """Append poll records not yet logged (by file_path), numbered after
-        the current maximum in poll order. Replays add nothing.
+        the highest id so far in poll order. Replays add nothing.
 
-        The batch is staged first; a logged copy of a snapshot has the same
-        poll time, so only log rows inside the batch's poll-time window are
-        compared (row groups outside it are skipped by their statistics). The
-        running maximum comes from a scan of the id column.
+        The log is partitioned by day of the poll. A logged copy of a snapshot
+        has the same poll time, so only the batch's own days are read, and each
+        gets one more file. Ids are taken before the rows are written: a
+        batch that fails in between leaves a gap, never an id twice.
         """
         ensure_checkpoint_dir(self.spark)
-        staged = records.dropDuplicates(["file_path"]).checkpoint(eager=True)
-        # Bounds travel as text so the wall-clock values stay zone-free.
-        window = staged.agg(F.min("polled_at").cast("string").alias("lo"),
-                            F.max("polled_at").cast("string").alias("hi")).first()
-        if window["lo"] is None:
+        day = F.to_date("polled_at").alias("polled_on")
+        staged = records.dropDuplicates(["file_path"]).select("*", day).checkpoint(eager=True)
+        days = [r[0] for r in staged.select("polled_on").distinct().collect()]
+        logged = self.table("poll_log").where(F.col("polled_on").isin(days) | F.col("polled_on").isNull()).select("file_path")
+        fresh = staged.join(logged, "file_path", "left_anti").checkpoint(eager=True)
+        added = fresh.count()
+        if not added:
             return
-        logged = self.table("poll_log")
-        same_time = logged.where(F.col("polled_at").between(
-            F.lit(window["lo"]).cast("timestamp_ntz"), F.lit(window["hi"]).cast("timestamp_ntz")))
-        fresh = staged.join(same_time.select("file_path"), "file_path", "left_anti")
-        previous = logged.agg(F.max("poll_id")).first()[0] or 0
-        numbered = number_polls(fresh, first=previous + 1)
-        numbered.select(*self._columns("poll_log")).write.insertInto(self.name("poll_log"))
+        last = self.table("last_poll_id").agg(F.max("poll_id")).first()[0]
+        if last is None:  # a new log, or the last writer was stopped here
+            last = self.table("poll_log").agg(F.max("poll_id")).first()[0] or 0
+        self.spark.createDataFrame([(last + added,)], "poll_id int").write.insertInto(self.name("last_poll_id"), overwrite=True)
+        numbered = number_polls(fresh, first=last + 1).select("*", day)
+        numbered.select(*self._columns("poll_log")).repartition("polled_on").write.insertInto(self.name("poll_log"))
+
+    def poll_log(self) -> DataFrame:
+        """The feed health log, one row per poll."""
+        return self.table("poll_log").select(*S.POLL_LOG_COLUMNS)
 
     # -- archive -----------------------------------------------------------------------
 
@@ -376,7 +379,7 @@ class Warehouse:
         switches the table to it. Earlier folders stay for readers that
         still use them.
         """
-        versions = self._matches(f"{self.location}/{table}/{_VERSION}*")
+        versions = matching_paths(self.spark, f"{self.location}/{table}/{_VERSION}*")
         last = max((int(v.rsplit(_VERSION, 1)[1][:8]) for v in versions), default=0)
         folder = f"{self.location}/{table}/{_VERSION}{last + 1:08d}-{uuid.uuid4().hex[:8]}"
         rows.select(*self._columns(table)).write.parquet(folder)

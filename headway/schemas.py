@@ -42,6 +42,7 @@ FEED_ENTITY = T.StructType([
 DECODED_SNAPSHOT = T.StructType([
     T.StructField("file_path", T.StringType()),
     T.StructField("observed_epoch", T.LongType()),
+    T.StructField("landed_micros", T.LongType()),
     T.StructField("gtfs_realtime_version", T.StringType()),
     T.StructField("header_timestamp", T.LongType()),
     T.StructField("decode_error", T.StringType()),

@@ -58,6 +58,13 @@ def ensure_checkpoint_dir(spark: SparkSession) -> None:
         checkpoint_root(spark)
 
 
+def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
+    """Paths that match a glob pattern, on any file system that Spark reaches."""
+    path = spark.sparkContext._jvm.org.apache.hadoop.fs.Path(pattern)
+    found = path.getFileSystem(spark.sparkContext._jsc.hadoopConfiguration()).globStatus(path)
+    return [status.getPath().toString() for status in found or []]
+
+
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/headway/{purpose}-{uuid.uuid4().hex[:12]}"

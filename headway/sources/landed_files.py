@@ -44,9 +44,9 @@ def open_folder(location: str) -> tuple[fs.FileSystem, str]:
 
 @dataclass
 class Files(InputPartition):
-    """Files that one task reads, relative to the landing folder."""
+    """Files that one task reads: path relative to the landing folder, and time in ns."""
 
-    paths: list[str]
+    files: list[tuple[str, int]]
 
 
 class LandedFilesReader(DataSourceStreamReader):
@@ -87,26 +87,27 @@ class LandedFilesReader(DataSourceStreamReader):
         return {"day": newest, "time": max((f.mtime_ns for _, f in self._files_since(newest, folders)), default=0)}
 
     def partitions(self, start: dict, end: dict) -> list[Files]:
-        found = sorted((path, f.size) for path, f in self._files_since(start["day"], self._day_folders())
+        found = sorted((path, f.mtime_ns, f.size) for path, f in self._files_since(start["day"], self._day_folders())
                        if start["time"] - self._overlap < f.mtime_ns <= end["time"])
         tasks, room = [], 0
-        for path, size in found:
-            if not tasks or room < size or len(tasks[-1].paths) == _TASK_FILES:
+        for path, time, size in found:
+            if not tasks or room < size or len(tasks[-1].files) == _TASK_FILES:
                 tasks.append(Files([]))
                 room = _TASK_BYTES
-            tasks[-1].paths.append(path)
+            tasks[-1].files.append((path, time))
             room -= size
         return tasks
 
     def read(self, partition: Files):
         filesystem, root = open_folder(self._location)
-        for at in range(0, len(partition.paths), _BATCH_FILES):
-            paths = partition.paths[at:at + _BATCH_FILES]
+        for at in range(0, len(partition.files), _BATCH_FILES):
+            paths, times = zip(*partition.files[at:at + _BATCH_FILES])
             payloads = []
             for path in paths:
                 with filesystem.open_input_stream(f"{root}/{path}", compression=None) as file:
                     payloads.append(file.read())
-            yield pa.RecordBatch.from_arrays([pa.array(paths), pa.array(payloads, pa.binary())], ["path", "payload"])
+            landed = pa.array([time // 1000 for time in times], pa.timestamp("us", "UTC"))
+            yield pa.RecordBatch.from_arrays([pa.array(paths), landed, pa.array(payloads, pa.binary())], ["path", "landed_at", "payload"])
 
 
 class LandedFiles(DataSource):
@@ -117,7 +118,7 @@ class LandedFiles(DataSource):
         return FORMAT
 
     def schema(self) -> str:
-        return "path string, payload binary"
+        return "path string, landed_at timestamp, payload binary"
 
     def streamReader(self, schema) -> LandedFilesReader:
         return LandedFilesReader(dict(self.options))

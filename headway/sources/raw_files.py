@@ -79,14 +79,14 @@ def _decoder_for(arrow_schema: pa.Schema, make_decoder) -> Callable:
             for start in range(0, batch.num_rows, _FILES_PER_SLICE):
                 part = batch.slice(start, _FILES_PER_SLICE)
                 rows = []
-                for path, epoch, payload in zip(part.column("file_path").to_pylist(),
-                                                part.column("observed_epoch").to_pylist(),
-                                                part.column("payload").to_pylist()):
+                columns = ("file_path", "observed_epoch", "landed_micros", "payload")
+                for path, epoch, landed, payload in zip(*(part.column(c).to_pylist() for c in columns)):
                     row = decode(payload)
                     if epoch is None:
                         row |= {"decode_error": row["decode_error"] or NO_TIME, "entity": None}
                     row["file_path"] = path
                     row["observed_epoch"] = epoch
+                    row["landed_micros"] = landed
                     rows.append(row)
                 yield pa.RecordBatch.from_pylist(rows, schema=arrow_schema)
 
@@ -97,17 +97,16 @@ def decode_snapshots(files: DataFrame, path_column: str = "path",
                      distinct: bool = True) -> DataFrame:
     """Decode raw payloads, one output row per file (DECODED_SNAPSHOT).
 
-    Input needs `path_column` and `payload`; observed_epoch is taken from
-    the file name. With `distinct`, copies of a file (same path) are decoded
+    Input needs `path_column` and `payload`, and may have `landed_at`;
+    observed_epoch is taken from the file name. With `distinct`, copies of a file (same path) are decoded
     once, at the cost of shuffling payloads; a file listing already has one
     row per path and passes distinct=False. Corrupt files become rows with
     `decode_error` set; they never fail the job.
     """
     unique = files.dropDuplicates([path_column]) if distinct else files
-    prepared = (unique
-                .select(F.col(path_column).alias("file_path"),
-                        name_epoch(F.col(path_column)).alias("observed_epoch"),
-                        "payload"))
+    landed = F.unix_micros("landed_at") if "landed_at" in files.columns else F.lit(None).cast("bigint")
+    prepared = unique.select(F.col(path_column).alias("file_path"), name_epoch(F.col(path_column)).alias("observed_epoch"),
+                             landed.alias("landed_micros"), "payload")
     decode = _decoder_for(to_arrow_schema(DECODED_SNAPSHOT), gtfs_realtime.make_decoder)
     return prepared.mapInArrow(decode, DECODED_SNAPSHOT)
 

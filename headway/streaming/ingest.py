@@ -25,11 +25,13 @@ from pyspark.sql import types as T
 from pyspark.sql.streaming import StreamingQuery
 
 from headway.config import POLL_INTERVAL_SECONDS
+from headway.functions import epoch_day
 from headway.operators.events import flatten_events, snapshot_entities
 from headway.operators.health import poll_records, snapshot_event_counts
 from headway.plans import jobs
 from headway.plans.warehouse import Warehouse
 from headway.schemas import DELAY_EVENT_COLUMNS, FEED_ENTITY
+from headway.session import matching_paths
 from headway.sources.landed_files import FORMAT, LandedFiles
 
 # A decoded snapshot as it lands for streaming.
@@ -65,7 +67,7 @@ def read_landed_snapshots(spark: SparkSession, landing: str,
 
 def read_raw_files(spark: SparkSession, root: str, days_back: int = 1) -> DataFrame:
     """Stream of raw snapshot files landing under `root`: path relative to root,
-    and payload. Zero-byte files are included; see sources.landed_files."""
+    landed_at and payload. Zero-byte files are included; see sources.landed_files."""
     spark.dataSource.register(LandedFiles)
     return spark.readStream.format(FORMAT).option("days_back", days_back).load(root)
 
@@ -146,22 +148,30 @@ def stream_delay_events(spark: SparkSession, landing: str, output: str, checkpoi
                         available_now: bool = False) -> StreamingQuery:
     """Write the delay events of landed snapshots to Parquet at `output`.
 
-    A snapshot landing twice is dropped by streaming de-duplication on
-    snapshot_id (state kept in the checkpoint, no expiry). Each micro-batch
-    overwrites its own `batch_id=<n>` folder, so a replayed batch replaces
-    its earlier attempt and every event is written once.
+    A snapshot that lands again is dropped: its poll time is the same, so it
+    is looked for among the events written for its day. The stream keeps no
+    state, however long it runs, and a repeat is found however late it comes.
+    Each micro-batch replaces what an earlier attempt of it wrote.
     """
-    snapshots = read_landed_snapshots(spark, landing, files_per_batch).dropDuplicates(
-        ["snapshot_id"])
+    output = output.rstrip("/")
+    polled_on = F.coalesce(epoch_day(F.col("observed_epoch")), F.lit("1970-01-01").cast("date")).alias("polled_on")
 
     def handle(batch: DataFrame, batch_id: int) -> None:
         polls, entities = unnest_snapshots(batch)
-        events = flatten_events(snapshot_entities(polls, entities)).select(*DELAY_EVENT_COLUMNS)
-        events.write.mode("overwrite").parquet(f"{output.rstrip('/')}/batch_id={batch_id}")
+        days = [f"{output}/polled_on={r[0]}" for r in polls.select(polled_on).distinct().collect()]
+        days = [day for day in days if matching_paths(spark, day)]
+        if days:
+            written = spark.read.schema("snapshot_id bigint, polled_on date, batch_id bigint").option("basePath", output).parquet(*days)
+            polls = polls.join(written.where(F.col("batch_id") != batch_id), "snapshot_id", "left_anti")
+        events = flatten_events(snapshot_entities(polls, entities))
+        (events.select(*DELAY_EVENT_COLUMNS, polled_on, F.lit(batch_id).alias("batch_id"))
+         .write.mode("overwrite").option("partitionOverwriteMode", "dynamic")
+         .partitionBy("polled_on", "batch_id").parquet(output))
 
-    return _start(snapshots, handle, checkpoint, available_now, "headway_delay_events")
+    return _start(read_landed_snapshots(spark, landing, files_per_batch), _persisted(handle), checkpoint,
+                  available_now, "headway_delay_events")
 
 
 def read_stream_output(spark: SparkSession, output: str) -> DataFrame:
-    """Events written by stream_delay_events, without the batch folder column."""
+    """Events written by stream_delay_events, without the columns of its folders."""
     return spark.read.parquet(output).select(*DELAY_EVENT_COLUMNS)

@@ -1,8 +1,11 @@
 """Raw files that land for the stream."""
 
+import datetime as dt
+import glob
 import gzip
 import os
 
+from headway.plans import jobs
 from headway.plans.warehouse import Warehouse
 from headway.sources.landed_files import Files, LandedFilesReader
 from headway.streaming.ingest import stream_raw_ingest
@@ -39,13 +42,32 @@ def test_a_batch_lists_recent_folders_only(scratch, monkeypatch):
     listed, plain = [], reader._list
     monkeypatch.setattr(reader, "_list", lambda folder: listed.append(folder) or plain(folder))
     first = reader.latestOffset()
-    assert [len(p.paths) for p in reader.partitions(reader.initialOffset(), first)] == [3]
+    assert [len(p.files) for p in reader.partitions(reader.initialOffset(), first)] == [3]
     land("20240102", "late", b"")
     land("20240104", "b")
     land("20240101", "too late")
     listed.clear()
     second = reader.latestOffset()
-    late = [path for part in reader.partitions(first, second) for path in part.paths]
+    late = [path for part in reader.partitions(first, second) for path, _ in part.files]
     assert late == ["feed/20240102/trip_updates_late.pb.gz", "feed/20240104/trip_updates_b.pb.gz"]
     assert "feed/20240101" not in listed and set(listed) >= {"feed/20240102", "feed/20240104"}
-    assert [b.to_pylist() for b in reader.read(Files(late))] == [[{"path": late[0], "payload": b""}, {"path": late[1], "payload": b"x"}]]
+    (batch,) = reader.read(Files([(path, 0) for path in late]))
+    assert (batch["path"].to_pylist(), batch["payload"].to_pylist()) == (late, [b"", b"x"])
+
+
+def test_log_of_raw_files(spark, scratch):
+    # Made-up files: one without a time in its name, one broken, one that landed twice.
+    at = lambda minute: dt.datetime(2024, 3, 6, 0, minute, tzinfo=dt.timezone.utc)
+    good = gzip.compress(b"")
+    files = spark.createDataFrame(
+        [("f/20240305/trip_updates_20240305_235900.pb.gz", at(1), good), ("f/20240306/trip_updates_x.pb.gz", at(2), good),
+         ("f/20240306/trip_updates_20240306_000300.pb.gz", at(9), b"")], "path string, landed_at timestamp, payload binary")
+    wh = Warehouse(spark, scratch)
+    jobs.log_raw_files(wh, files.limit(1).union(files.limit(1)))
+    before = set(glob.glob(f"{scratch}/poll_log/**/*.parquet", recursive=True))
+    for _ in range(2):
+        jobs.log_raw_files(wh, files)
+    rows = wh.poll_log().orderBy("poll_id").collect()
+    assert [(r.poll_id, r.polled_at.minute, bool(r.error_message)) for r in rows] == [(1, 59, False), (2, 2, True), (3, 3, True)]
+    added = set(glob.glob(f"{scratch}/poll_log/**/*.parquet", recursive=True)) - before
+    assert len(added) == 1 and "polled_on=2024-03-06/" in added.pop()
