@@ -94,7 +94,7 @@ def log_raw_files(warehouse: Warehouse, files: DataFrame) -> None:
     """Add a poll log row for every raw file (path, landed_at, payload) that has
     none yet, failed ones included. Facts stay as they are."""
     started = time.monotonic()
-    counted = decoded_snapshot_counts(decode_files(files))
+    counted = decoded_snapshot_counts(decode_files(files, distinct=False))  # the log drops copies
     warehouse.append_poll_log(poll_records(counted, F.lit(int((time.monotonic() - started) * 1000))))
 
 
@@ -108,7 +108,7 @@ def rebuild_from_archive(warehouse: Warehouse, archived: DataFrame,
     that came from other files stay, and the latest per stop visit wins.
     Returns the rebuilt dates.
     """
-    decoded = decode_files(archived)
+    decoded = decode_files(archived, distinct=False)  # keep-latest drops copies
     events = flatten_events(decoded_entities(decoded), thresholds, time_zone).select(*FACT_COLUMNS)
     dates = sorted(r[0] for r in events.select("service_date").distinct().collect())
     others = (warehouse.facts().where(F.col("service_date").isin(dates))
@@ -130,15 +130,17 @@ def _dates(start: dt.date, end: dt.date) -> list[dt.date]:
 
 
 def run_rollups(warehouse: Warehouse, dates: list[dt.date],
-                thresholds: Thresholds = Thresholds()) -> None:
-    """Bring the daily and hourly rollups of `dates` up to date with the fact
+                thresholds: Thresholds = Thresholds(), daily: bool = True, hourly: bool = True) -> None:
+    """Bring the daily and hourly rollups of `dates`, or one of them, up to date with the fact
     table and make them the only rollup rows of those dates. Of the facts,
     only files that are new since the last run are read."""
     if not dates:
         return
     counts = warehouse.counted_facts(dates)
-    warehouse.replace_rollup_dates("daily_route_summary", rollups.daily_from_counts(counts, thresholds), dates)
-    warehouse.replace_rollup_dates("hourly_route_summary", rollups.hourly_from_counts(counts), dates)
+    if daily:
+        warehouse.replace_rollup_dates("daily_route_summary", rollups.daily_from_counts(counts, thresholds), dates)
+    if hourly:
+        warehouse.replace_rollup_dates("hourly_route_summary", rollups.hourly_from_counts(counts), dates)
 
 
 def rollup_report(warehouse: Warehouse, start: dt.date, end: dt.date) -> DataFrame:

@@ -158,21 +158,21 @@ def _with_decoded_facts(spark: SparkSession, root: str, purpose: str) -> Warehou
     return _ingested(spark, root, purpose)[0]
 
 
-def _with_rollups(spark: SparkSession, root: str, purpose: str) -> Warehouse:
+def _with_rollups(spark: SparkSession, root: str, purpose: str, **which: bool) -> Warehouse:
     wh, report = _ingested(spark, root, purpose)
-    jobs.run_rollups(wh, report["dates"])
+    jobs.run_rollups(wh, report["dates"], **which)
     return wh
 
 
 def daily_route_summary_table(spark: SparkSession, root: str) -> DataFrame:
     """Daily route rollup written partitioned by service date, read back."""
-    return _with_rollups(spark, root, "daily-rollup").table("daily_route_summary").select(
+    return _with_rollups(spark, root, "daily-rollup", hourly=False).table("daily_route_summary").select(
         *DAILY_COLUMNS)
 
 
 def hourly_route_summary_table(spark: SparkSession, root: str) -> DataFrame:
     """Hourly route rollup written partitioned by service date, read back."""
-    return _with_rollups(spark, root, "hourly-rollup").table("hourly_route_summary").select(
+    return _with_rollups(spark, root, "hourly-rollup", daily=False).table("hourly_route_summary").select(
         *HOURLY_COLUMNS)
 
 

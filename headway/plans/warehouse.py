@@ -25,6 +25,7 @@ import uuid
 from contextlib import contextmanager
 from urllib.parse import unquote
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import Column, DataFrame, Observation, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -76,6 +77,17 @@ class ConstraintViolation(ValueError):
     """Rows that a table doesn't take; nothing of their batch was written."""
 
 
+KEPT_PLACES = 300_000  # places of files in their source, of about 200 bytes, sent to every executor
+
+
+def _is_stored(rows: DataFrame) -> bool:
+    """Whether rows come straight from files, which then tell their place."""
+    try:
+        return bool(rows.select("_metadata.row_index").columns)
+    except AnalysisException:
+        return False
+
+
 def trip_partition() -> Column:
     return F.pmod(F.hash("trip_id"), F.lit(TRIP_PARTITIONS)).alias("trip_partition")
 
@@ -357,18 +369,28 @@ class Warehouse:
 
     def archive(self, files: DataFrame) -> None:
         """Keep raw files (path, landed_at, payload) by day, compressed, each
-        path once; files already archived are skipped."""
+        path once; files already archived are skipped.
+
+        Rows to keep are chosen by path and place in their source file, so
+        payloads aren't shuffled. Only files that aren't read from storage,
+        and batches of more than KEPT_PLACES files, take that way.
+        """
         from headway.sources.raw_files import archive_date
 
-        fresh = (files.dropDuplicates(["path"])
-                 .select(archive_date(F.col("path")).alias("archive_date"),
-                         "path", "landed_at", "payload"))
-        days = [r[0] for r in fresh.select("archive_date").distinct().collect()]
+        day = archive_date(F.col("path")).alias("archive_date")
+        days = [r[0] for r in files.select(day).distinct().collect()]
         # Files outside a day folder have no date.
-        have = self.table("snapshot_archive").where(F.col("archive_date").isin(days) | F.col("archive_date").isNull())
-        new = fresh.join(have.select("path"), "path", "left_anti")
-        new.select(*self._columns("snapshot_archive")).write.insertInto(
-            self.name("snapshot_archive"))
+        have = self.table("snapshot_archive").where(F.col("archive_date").isin(days) | F.col("archive_date").isNull()).select("path")
+        if _is_stored(files):
+            ensure_checkpoint_dir(self.spark)
+            place = F.struct("_metadata.file_path", "_metadata.row_index")
+            chosen = (files.select("path", place.alias("place")).groupBy("path").agg(F.min("place").alias("place"))
+                      .join(have, "path", "left_anti").select("place").checkpoint())
+            new = files.withColumn("place", place).join(
+                F.broadcast(chosen) if chosen.count() <= KEPT_PLACES else chosen, "place", "left_semi")
+        else:
+            new = files.dropDuplicates(["path"]).join(have, "path", "left_anti")
+        new.select("*", day).select(*self._columns("snapshot_archive")).write.insertInto(self.name("snapshot_archive"))
 
     # -- timetable ---------------------------------------------------------------------
 

@@ -92,6 +92,10 @@ def test_archiving_again_adds_nothing_without_a_day_folder(spark, scratch):
     for _ in range(2):
         wh.archive(batch)
     assert wh.table("snapshot_archive").count() == 2
+    batch.union(spark.createDataFrame([raw_file(T0 + 60)] * 2, batch.schema)).repartition(3).write.parquet(f"{scratch}/landed")
+    for _ in range(2):
+        wh.archive(spark.read.parquet(f"{scratch}/landed"))
+    assert sorted(r.path for r in wh.table("snapshot_archive").collect()) == sorted({rows[0][0], path_for(T0), path_for(T0 + 60)})
 
 
 def test_distinct_coverage(spark):
