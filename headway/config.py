@@ -26,3 +26,6 @@ class Thresholds:
 
     early: int = EARLY_THRESHOLD_SECONDS
     late: int = LATE_THRESHOLD_SECONDS
+
+# Longest time between usable snapshots that isn't an outage.
+MAX_GAP_SECONDS = 300

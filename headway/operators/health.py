@@ -2,10 +2,10 @@
 
 from __future__ import annotations
 
-from pyspark.sql import Column, DataFrame
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from headway.config import MAX_FEED_AGE_SECONDS
+from headway.config import MAX_FEED_AGE_SECONDS, MAX_GAP_SECONDS
 from headway.functions import epoch_day, epoch_to_wall
 from headway.operators.events import valid_stop, valid_trip
 from headway.operators.numbering import number_rows
@@ -119,3 +119,32 @@ def decoded_snapshot_counts(decoded: DataFrame) -> DataFrame:
         "events", F.when(F.col("decode_error").isNull(),
                          F.coalesce(events, F.lit(0).cast("bigint"))))
     return decoded_polls(counted, "landed_micros", "events")
+
+
+def feed_outages(snapshots: DataFrame, max_gap: int = MAX_GAP_SECONDS, max_age: int = MAX_FEED_AGE_SECONDS) -> DataFrame:
+    """Spells of more than `max_gap` seconds in which a feed gave no usable snapshot.
+
+    A snapshot is usable if it was decoded and isn't stale. A spell lies
+    between two successive usable snapshots, or between one and the first or
+    last poll of the feed. `unusable_snapshots` are those polled meanwhile, both
+    ends included; none means that nothing was polled. A spell is open if no
+    usable snapshot has ended it. `snapshots` has feed_id, observed_epoch,
+    header_timestamp and decode_error, each snapshot once; those without a
+    poll time are left out. Polls of one second are reduced to one row
+    before a feed's polls are put in order.
+    """
+    age = F.col("observed_epoch") - F.col("header_timestamp")
+    usable = F.col("decode_error").isNull() & ~F.coalesce(age > F.lit(max_age), F.lit(False))
+    times = (snapshots.where("observed_epoch IS NOT NULL").groupBy("feed_id", F.col("observed_epoch").alias("at"))
+             .agg(F.bool_or(usable).alias("usable"), F.count_if(~usable).alias("unusable")))
+    feed = Window.partitionBy("feed_id")
+    order = feed.orderBy("at")
+    ends = (times.withColumns({"so_far": F.sum("unusable").over(order), "first": F.min("at").over(feed), "last": F.max("at").over(feed),
+                               "last_usable": F.max(F.when(F.col("usable"), F.col("at"))).over(feed)})
+            .where("usable OR at = first OR at = last"))
+    begin = F.lag(F.struct("at", (F.col("so_far") - F.col("unusable")).alias("before"))).over(order)
+    seconds = F.col("at") - F.col("begin.at")
+    return ends.withColumn("begin", begin).where(seconds > max_gap).select(
+        "feed_id", epoch_to_wall(F.col("begin.at")).alias("started_at"), epoch_to_wall(F.col("at")).alias("ended_at"),
+        seconds.alias("outage_seconds"), (F.col("so_far") - F.col("begin.before")).alias("unusable_snapshots"),
+        F.coalesce(F.col("last_usable") < F.col("at"), F.lit(True)).alias("is_open"))

@@ -22,6 +22,7 @@ from headway.plans.warehouse import Warehouse
 from headway.schemas import DAILY_COLUMNS, HOURLY_COLUMNS
 from headway.session import new_run_folder
 from headway.operators.constraints import check_tables
+from headway.sources.raw_files import decoded_polls
 from headway.sources.tables import decoded_snapshots, read_table
 from headway.sources.timetable import SPECS, typed_table
 
@@ -75,6 +76,14 @@ def feed_health_daily(spark: SparkSession, root: str) -> DataFrame:
     return health.feed_health_daily(polls, entities)
 
 
+def feed_outages(spark: SparkSession, root: str) -> DataFrame:
+    """When feeds gave no usable snapshot, decoded or raw."""
+    polls, _ = decoded_snapshots(spark, root)
+    raw = decoded_polls(jobs.decode_files(read_table(spark, root, "feed_files").dropDuplicates(["path"]), distinct=False))
+    columns = ["feed_id", "observed_epoch", "header_timestamp", "decode_error"]
+    return health.feed_outages(polls.dropDuplicates(["snapshot_id"]).select(*columns).unionByName(raw.select(*columns)))
+
+
 def daily_route_summary(spark: SparkSession, root: str) -> DataFrame:
     """Daily on-time performance per route over all service dates."""
     return rollups.daily_route_summary(latest_stop_visits(spark, root))
