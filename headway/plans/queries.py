@@ -16,7 +16,7 @@ from pyspark.sql import functions as F
 
 from headway.config import Thresholds
 from headway.operators import events as ev
-from headway.operators import connections, health, reliability, rollups, schedule
+from headway.operators import connections, health, reliability, rollups, schedule, waiting
 from headway.plans import jobs
 from headway.plans.warehouse import Warehouse
 from headway.schemas import DAILY_COLUMNS, HOURLY_COLUMNS
@@ -207,14 +207,23 @@ def service_delivery_daily(spark: SparkSession, root: str) -> DataFrame:
     return schedule.service_delivery_daily(ingest_snapshots(spark, root), *timetable, DELIVERY_START, DELIVERY_END)
 
 
-def missed_connections(spark: SparkSession, root: str) -> DataFrame:
-    """Where riders miss planned connections between routes."""
+def _planned_service(spark: SparkSession, root: str) -> tuple[DataFrame, DataFrame, DataFrame]:
+    """Stop times, trips and the dates on which services run."""
     stop_times, trips, calendar, exceptions = (
         typed_table(table, read_table(spark, root, _TIMETABLE_SOURCES[table]))
         for table in ("gtfs_stop_times", "gtfs_trips", "gtfs_calendar", "gtfs_calendar_dates"))
-    services = schedule.running_services(calendar, exceptions, DELIVERY_START, DELIVERY_END)
+    return stop_times, trips, schedule.running_services(calendar, exceptions, DELIVERY_START, DELIVERY_END)
+
+
+def excess_wait_daily(spark: SparkSession, root: str) -> DataFrame:
+    """How much longer riders wait at each stop than the timetable promises."""
+    return waiting.excess_wait_daily(ingest_snapshots(spark, root), *_planned_service(spark, root), DELIVERY_START, DELIVERY_END)
+
+
+def missed_connections(spark: SparkSession, root: str) -> DataFrame:
+    """Where riders miss planned connections between routes."""
     return connections.missed_connections(
-        ingest_snapshots(spark, root), connections.planned_connections(stop_times, trips, services))
+        ingest_snapshots(spark, root), connections.planned_connections(*_planned_service(spark, root)))
 
 
 def merge_raw_day(spark: SparkSession, root: str) -> DataFrame:
