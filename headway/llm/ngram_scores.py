@@ -19,8 +19,25 @@ _SCHEMA = "doc_id bigint, n_words bigint, log10_score double, mean_log10 double,
 _ALL_WORDS = np.uint64(0)  # the empty n-gram, which occurs once per word
 
 
-def _grams(words: Words, order: int) -> list[tuple[np.ndarray, np.ndarray]]:
-    return [run_hashes(words, n) for n in range(1, order + 1)]
+def _documents(words: Words) -> np.ndarray:
+    """The index of the document that each word is in."""
+    return np.repeat(np.arange(len(words.first) - 1), np.diff(words.first))
+
+
+def _elsewhere(words: Words, starts: list[np.ndarray], at: np.ndarray, totals: np.ndarray) -> list[np.ndarray]:
+    """Occurrences in other documents of the n-grams that start at each word, by n-gram length.
+
+    `starts` has, by length, the words at which the counted n-grams start.
+    """
+    doc, found, done = _documents(words), [], 0
+    for first in starts:
+        own = at[done:done + len(first)]
+        _, pair, often = np.unique(doc[first] * len(totals) + own, return_inverse=True, return_counts=True)
+        others = np.zeros(len(doc), dtype=np.int64)
+        others[first] = totals[own] - often[pair]
+        found.append(others)
+        done += len(first)
+    return found
 
 
 def score_documents(docs: DataFrame, order: int = 3, backoff: float = 0.4,
@@ -32,27 +49,42 @@ def score_documents(docs: DataFrame, order: int = 3, backoff: float = 0.4,
     seen_share (words whose longest n-gram occurs in another document). A
     word that no other document has scores as half an occurrence. Without
     words the sum is 0 and the mean and share are null.
+
+    Words and pairs are counted first. A longer n-gram can occur in another
+    document only if all its pairs do, so only such n-grams are counted next.
     """
+    short = range(1, min(order, 2) + 1)
+
     def features(texts: pa.ChunkedArray):
         words = hash_words(texts, fold_case=True)
-        hashes = np.concatenate([h for h, _ in _grams(words, order)] + [[_ALL_WORDS]]).astype(np.uint64)
+        hashes = np.concatenate([run_hashes(words, n)[0] for n in short] + [[_ALL_WORDS]]).astype(np.uint64)
         weights = np.ones(len(hashes))
         weights[-1] = len(words.hashes)
         return hashes, weights
 
-    def score(table, _found, at, _counts, totals) -> pa.Table:
+    def short_counts(words: Words, at: np.ndarray, totals: np.ndarray) -> list[np.ndarray]:
+        return _elsewhere(words, [run_hashes(words, n)[1] for n in short], at, totals)
+
+    def long_grams(words: Words, pairs: np.ndarray) -> list[tuple[np.ndarray, np.ndarray]]:
+        """Hashes and starts, by length, of the n-grams whose pairs all occur in other documents."""
+        kept = []
+        for n in range(3, order + 1):
+            hashes, starts = run_hashes(words, n)
+            possible = np.all([pairs[starts + i] > 0 for i in range(n - 1)], axis=0)
+            kept.append((hashes[possible], starts[possible]))
+        return kept
+
+    def later(table: pa.Table, at: np.ndarray, totals: np.ndarray) -> np.ndarray:
+        words = hash_words(table["text"], fold_case=True)
+        return np.concatenate([hashes for hashes, _ in long_grams(words, short_counts(words, at, totals)[1])])
+
+    def score(table: pa.Table, at, totals, long_at=None, long_totals=None) -> pa.Table:
         words = hash_words(table["text"], fold_case=True)
-        n_words = np.diff(words.first)
-        doc = np.repeat(np.arange(len(n_words)), n_words)
-        # Occurrences in other documents, by n-gram length and by the word at which the n-gram starts.
-        elsewhere, done = [], 0
-        for _, starts in _grams(words, order):
-            own = at[done:done + len(starts)]
-            _, pair, often = np.unique(doc[starts] * len(totals) + own, return_inverse=True, return_counts=True)
-            others = np.zeros(len(doc), dtype=np.int64)
-            others[starts] = totals[own] - often[pair]
-            elsewhere.append(others)
-            done += len(starts)
+        n_words, doc = np.diff(words.first), _documents(words)
+        elsewhere = short_counts(words, at, totals)
+        if order > 2:
+            starts = [first for _, first in long_grams(words, elsewhere[1])]
+            elsewhere += _elsewhere(words, starts, long_at, long_totals)
         all_others = totals[at[-1]] - n_words[doc] if len(doc) else np.zeros(0)
         value = np.maximum(elsewhere[0], 0.5) / np.maximum(all_others, 1)
         seen = elsewhere[0] > 0
@@ -70,4 +102,4 @@ def score_documents(docs: DataFrame, order: int = 3, backoff: float = 0.4,
             "log10_score": pa.array(sums), "mean_log10": pa.array(sums / per_word, mask=empty),
             "seen_share": pa.array(np.bincount(doc, seen, len(n_words)) / per_word, mask=empty)})
 
-    return with_corpus_counts(docs, features, score, _SCHEMA, id_col, text_col)
+    return with_corpus_counts(docs, features, score, _SCHEMA, later if order > 2 else None, id_col, text_col)

@@ -34,7 +34,7 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, id_col: str = "d
     def windows(texts: pa.ChunkedArray):
         return run_hashes(hash_words(texts), window)[0], None
 
-    def cut(table, _found, at, _counts, totals) -> pa.Table:
+    def cut(table, at, totals) -> pa.Table:
         words = hash_words(table["text"])
         _, starts = run_hashes(words, window)
         repeated = starts[(totals >= 2)[at]]
@@ -56,4 +56,4 @@ def remove_repeated_passages(docs: DataFrame, window: int = 35, id_col: str = "d
             "kept_text": pa.array(kept, pa.binary()).cast(pa.string()),
             "removed": pa.array(removed, pa.list_(pa.struct([("start", pa.int64()), ("end", pa.int64())])))})
 
-    return with_corpus_counts(docs, windows, cut, _SCHEMA, id_col, text_col)
+    return with_corpus_counts(docs, windows, cut, _SCHEMA, id_col=id_col, text_col=text_col)
