@@ -44,7 +44,8 @@ def nearest(vectors: DataFrame, queries: Column, k: int = 10, pivots: int = 512,
     hash; `length` of them order each vector; the share `rerank` of each
     index part is compared exactly. More of each raises recall and cost.
     Vectors that are null, zero or not finite take no part, nor do those whose
-    size differs from the pivots'.
+    size differs from the pivots'. Rows that share the query's id count as the
+    query itself and are never among its nearest.
     """
     rows = vectors.select(F.col(id_col).cast("bigint").alias("vec_id"), F.col(vector_col).cast("array<double>").alias("vector"),
                           F.coalesce(queries, F.lit(False)).alias("asks")).where(usable(F.col("vector")))
