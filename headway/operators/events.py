@@ -137,6 +137,7 @@ def delay_events(polls: DataFrame, entities: DataFrame, thresholds: Thresholds =
 def rejected_updates(polls: DataFrame, entities: DataFrame) -> DataFrame:
     """Stop updates of usable snapshots that yield no delay event, with the
     first reason that applies; feed values are copied as they came.
+    `observed_on` is the day of the snapshot.
 
     Only rejected updates are shuffled, to keep one copy of those that a
     repeated snapshot repeats.
@@ -153,8 +154,9 @@ def rejected_updates(polls: DataFrame, entities: DataFrame) -> DataFrame:
     rejected = updates.withColumn("reason", reason).where(F.col("reason").isNotNull()).select(
         "snapshot_id", "entity_index", "update_index", "reason", "trip.trip_id", "trip.route_id",
         "trip.start_date", "u.stop_id", "u.stop_sequence")
-    usable = polls.where(F.col("decode_error").isNull()).select("snapshot_id")
-    return rejected.join(usable, "snapshot_id", "left_semi").dropDuplicates(REJECTED_KEY)
+    day = F.to_date(F.timestamp_seconds(F.min("observed_epoch"))).alias("observed_on")
+    usable = polls.where(F.col("decode_error").isNull()).groupBy("snapshot_id").agg(day)
+    return rejected.join(usable, "snapshot_id").dropDuplicates(REJECTED_KEY)
 
 
 def latest_stop_visits(polls: DataFrame, entities: DataFrame, thresholds: Thresholds = Thresholds(),

@@ -197,7 +197,7 @@ def rejected_updates(spark: SparkSession, root: str) -> DataFrame:
     """Stop updates that ingest leaves out, written to the quarantine table and read back."""
     wh = _warehouse(spark, "rejected")
     wh.quarantine(ev.rejected_updates(*decoded_snapshots(spark, root)))
-    return wh.table("rejected_updates")
+    return wh.rejected_updates()
 
 
 def service_delivery_daily(spark: SparkSession, root: str) -> DataFrame:

@@ -49,6 +49,7 @@ TRIP_PARTITIONS = 8
 TRIP_PARTITION = T.StructField("trip_partition", T.IntegerType(), False)
 
 POLL_DAY = T.StructField("polled_on", T.DateType())
+SNAPSHOT_DAY = T.StructField("observed_on", T.DateType())
 
 # name -> (schema, partition columns, extra table options)
 TABLES: dict[str, tuple[T.StructType, tuple[str, ...], dict[str, str]]] = {
@@ -56,7 +57,7 @@ TABLES: dict[str, tuple[T.StructType, tuple[str, ...], dict[str, str]]] = {
                           ("service_date", "trip_partition"), {}),
     # Appended fact rows not yet folded into stop_delay_events.
     "fact_log": (S.STOP_DELAY_EVENTS, ("service_date",), {}),
-    "rejected_updates": (S.REJECTED_UPDATES, (), {}),
+    "rejected_updates": (T.StructType([*S.REJECTED_UPDATES.fields, SNAPSHOT_DAY]), ("observed_on",), {}),
     "route_counts": (S.ROUTE_COUNTS, ("service_date",), {}),
     "daily_route_summary": (S.DAILY_ROUTE_SUMMARY, ("service_date",), {}),
     "hourly_route_summary": (S.HOURLY_ROUTE_SUMMARY, ("service_date",), {}),
@@ -282,10 +283,21 @@ class Warehouse:
         return keep_latest(base.unionByName(log))
 
     def quarantine(self, rejected: DataFrame) -> None:
-        """Append rejected stop updates that the quarantine does not hold yet."""
-        held = self.table("rejected_updates").select(*S.REJECTED_KEY)
-        (rejected.join(held, S.REJECTED_KEY, "left_anti").select(*self._columns("rejected_updates"))
-         .write.insertInto(self.name("rejected_updates")))
+        """Append rejected stop updates that the quarantine does not hold yet.
+
+        The quarantine is partitioned by day of the snapshot, so only the
+        batch's own days are read, and each gets one more file.
+        """
+        ensure_checkpoint_dir(self.spark)
+        staged = rejected.checkpoint(eager=True)
+        days = [r[0] for r in staged.select("observed_on").distinct().collect()]
+        held = self.table("rejected_updates").where(F.col("observed_on").isin(days) | F.col("observed_on").isNull())
+        (staged.join(held.select(*S.REJECTED_KEY), S.REJECTED_KEY, "left_anti").select(*self._columns("rejected_updates"))
+         .repartition("observed_on").write.insertInto(self.name("rejected_updates")))
+
+    def rejected_updates(self) -> DataFrame:
+        """The quarantine, one row per rejected stop update."""
+        return self.table("rejected_updates").select(*S.REJECTED_UPDATES.names)
 
     def counted_facts(self, dates: list) -> DataFrame:
         """Counts of the facts of `dates` (ROUTE_COUNTS), kept from one call to the next.

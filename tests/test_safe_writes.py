@@ -124,3 +124,22 @@ def test_rollups_after_several_batches_equal_a_full_recomputation(spark, scratch
     held = wh.table("route_counts").count()
     jobs.run_rollups(wh, days)
     assert wh.table("route_counts").count() == held
+
+
+def test_quarantine_adds_new_days_only(spark, scratch):
+    from headway.operators.events import rejected_updates
+
+    def batch(*days):
+        return rejected_updates(*frames(spark, [
+            (i, T0 + i * 86400, T0, [trip("t", "1", "", [stop(1, "s1", 10), stop(2, "s2", 20)])]) for i in days]))
+
+    wh = Warehouse(spark, scratch)
+    wh.quarantine(batch(0, 1))
+    before = files(f"{scratch}/rejected_updates")
+    wh.quarantine(batch(1, 1, 2))  # a repeated snapshot and a new one
+    added = set(files(f"{scratch}/rejected_updates")) - set(before)
+    assert len(before) == 2 and len(added) == 1 and "observed_on=2024-03-07/" in added.pop()
+    got = sorted((r.snapshot_id, r.update_index, r.reason) for r in wh.rejected_updates().collect())
+    assert got == [(i, u, "start_date") for i in range(3) for u in range(2)]
+    wh.quarantine(batch())
+    assert wh.rejected_updates().count() == 6
