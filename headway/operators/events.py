@@ -78,13 +78,18 @@ def decoded_entities(decoded: DataFrame) -> DataFrame:
             .where(valid_trip(F.col("trip_update"))))
 
 
-def flatten_events(entity_rows: DataFrame, thresholds: Thresholds = Thresholds(),
-                   time_zone: str = DEFAULT_TIME_ZONE) -> DataFrame:
-    """One delay event per valid stop update of each valid trip.
+# Fields of a stop update by the column that they are read into.
+_UPDATE_FIELDS = {"stop_sequence": "stop_sequence", "stop_id": "stop_id",
+                  "arrival_delay": "arrival.delay", "arrival_time": "arrival.time",
+                  "departure_delay": "departure.delay", "departure_time": "departure.time"}
 
-    Input: snapshot context columns, entity_index and trip_update. Output
-    columns are DELAY_EVENT_COLUMNS. Wall-clock times are in `time_zone`; a
-    missing header time reads as epoch 0.
+
+def _stop_updates(entity_rows: DataFrame, by_trip: bool = False) -> DataFrame:
+    """One row per valid stop update, with the fields of its trip and snapshot.
+
+    With `by_trip`, the updates of a trip and service date are brought together
+    in one partition. They are shuffled as arrays of plain values, which take
+    far less room than a row per update.
     """
     tu = F.col("trip_update")
     trip = tu.getField("trip")
@@ -95,35 +100,53 @@ def flatten_events(entity_rows: DataFrame, thresholds: Thresholds = Thresholds()
         parse_service_date(trip.getField("start_date")).alias("service_date"),
         trip.getField("direction_id").try_cast("tinyint").alias("direction_id"),
         resolve_vehicle(tu.getField("vehicle")).alias("vehicle_id"),
-        F.posexplode(tu.getField("stop_time_update")).alias("update_index", "u"),
-    ).where(valid_stop(F.col("u")))
-
-    u = F.col("u")
-    observed_at = epoch_to_wall(F.col("observed_epoch"), time_zone)
-    arrival_delay = u.getField("arrival").getField("delay")
-    departure_delay = u.getField("departure").getField("delay")
-    predicted_arrival = epoch_to_wall(u.getField("arrival").getField("time"), time_zone)
-    events = trips.select(
-        "snapshot_id", "file_path", "observed_epoch", "entity_index",
-        F.col("update_index").cast("int").alias("update_index"),
-        observed_at.alias("observed_at"),
-        "trip_id",
-        u.getField("stop_id").alias("stop_id"),
-        u.getField("stop_sequence").alias("stop_sequence"),
-        "service_date", "route_id", "direction_id", "vehicle_id",
-        arrival_delay.alias("arrival_delay"),
-        departure_delay.alias("departure_delay"),
-        predicted_arrival.alias("predicted_arrival"),
-        epoch_to_wall(u.getField("departure").getField("time"), time_zone)
-        .alias("predicted_departure"),
-        epoch_to_wall(F.coalesce(F.col("header_timestamp"), F.lit(0).cast("bigint")),
-                      time_zone).alias("feed_timestamp"),
+        *(F.col(f"trip_update.stop_time_update.{field}").alias(c) for c, field in _UPDATE_FIELDS.items()))
+    if by_trip:
+        # A fixed number of partitions: joined by their size in the shuffle, they
+        # would be too large to sort in memory once there is a row per update.
+        n = int(entity_rows.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+        trips = trips.repartition(n, "trip_id", "service_date")
+    columns = [c for c in trips.columns if c not in _UPDATE_FIELDS]
+    return (trips.select(*columns, F.posexplode(F.arrays_zip(*_UPDATE_FIELDS)).alias("update_index", "u"))
+            .where(valid_stop(F.col("u"))).select(*columns, "update_index", "u.*"))
+
+
+def _as_events(updates: DataFrame, thresholds: Thresholds, time_zone: str) -> DataFrame:
+    """Delay events (DELAY_EVENT_COLUMNS) of stop updates."""
+    wall = lambda epoch: epoch_to_wall(epoch, time_zone)
+    observed_at = wall(F.col("observed_epoch"))
+    predicted_arrival = wall(F.col("arrival_time"))
+    on_time = is_on_time(effective_delay(F.col("arrival_delay"), F.col("departure_delay")), thresholds.early, thresholds.late)
+    return updates.select(
+        "*", observed_at.alias("observed_at"), predicted_arrival.alias("predicted_arrival"),
+        wall(F.col("departure_time")).alias("predicted_departure"),
+        wall(F.coalesce(F.col("header_timestamp"), F.lit(0).cast("bigint"))).alias("feed_timestamp"),
         hour_of_day(predicted_arrival, observed_at).alias("hour_of_day"),
-        day_of_week(observed_at).alias("day_of_week"),
-        is_on_time(effective_delay(arrival_delay, departure_delay),
-                   thresholds.early, thresholds.late).alias("is_on_time"),
-    )
-    return events.select(*DELAY_EVENT_COLUMNS)
+        day_of_week(observed_at).alias("day_of_week"), on_time.alias("is_on_time"),
+    ).select(*DELAY_EVENT_COLUMNS)
+
+
+def flatten_events(entity_rows: DataFrame, thresholds: Thresholds = Thresholds(),
+                   time_zone: str = DEFAULT_TIME_ZONE) -> DataFrame:
+    """One delay event per valid stop update of each valid trip.
+
+    Input: snapshot context columns, entity_index and trip_update. Output
+    columns are DELAY_EVENT_COLUMNS. Wall-clock times are in `time_zone`; a
+    missing header time reads as epoch 0.
+    """
+    return _as_events(_stop_updates(entity_rows), thresholds, time_zone)
+
+
+def latest_events(entity_rows: DataFrame, thresholds: Thresholds = Thresholds(),
+                  time_zone: str = DEFAULT_TIME_ZONE) -> DataFrame:
+    """keep_latest over the events of entity rows.
+
+    Updates are sorted only where their visit is complete, and before columns
+    are derived from them. Sorting all events where they are read would
+    spill most of them.
+    """
+    latest = _latest(_stop_updates(entity_rows, by_trip=True))
+    return _as_events(latest, thresholds, time_zone).select(*FACT_COLUMNS)
 
 
 def delay_events(polls: DataFrame, entities: DataFrame, thresholds: Thresholds = Thresholds(),
@@ -162,7 +185,7 @@ def rejected_updates(polls: DataFrame, entities: DataFrame) -> DataFrame:
 def latest_stop_visits(polls: DataFrame, entities: DataFrame, thresholds: Thresholds = Thresholds(),
                        time_zone: str = DEFAULT_TIME_ZONE) -> DataFrame:
     """The fact rows of decoded snapshots: keep_latest over their events."""
-    return keep_latest(delay_events(polls, entities, thresholds, time_zone, distinct=False))
+    return latest_events(snapshot_entities(polls, entities, distinct=False), thresholds, time_zone)
 
 
 def keep_latest(events: DataFrame, *partition: str) -> DataFrame:
@@ -175,9 +198,10 @@ def keep_latest(events: DataFrame, *partition: str) -> DataFrame:
     reduced map-side. Columns in `partition`, which must follow from the
     visit, are kept; rows already partitioned by them aren't shuffled again.
     """
+    return _latest(events.select(*FACT_COLUMNS, *partition), *partition)
+
+
+def _latest(rows: DataFrame, *partition: str) -> DataFrame:
     order = [F.col(c).desc() for c in LATEST_ORDER]
     w = Window.partitionBy(*partition, *STOP_VISIT_KEY).orderBy(*order)
-    return (events.select(*FACT_COLUMNS, *partition)
-            .withColumn("_rank", F.row_number().over(w))
-            .where(F.col("_rank") == 1)
-            .drop("_rank"))
+    return rows.withColumn("_rank", F.row_number().over(w)).where(F.col("_rank") == 1).drop("_rank")

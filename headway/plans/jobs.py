@@ -21,7 +21,7 @@ from headway.operators.constraints import Constraints, check_table, violations
 from headway.operators.events import (
     decoded_entities,
     flatten_events,
-    keep_latest,
+    latest_events,
     snapshot_entities,
 )
 from headway.operators.health import decoded_snapshot_counts, poll_records, snapshot_event_counts
@@ -74,7 +74,7 @@ def ingest(warehouse: Warehouse, polls: DataFrame | None = None,
 
     started = time.monotonic()
     # Only the latest prediction of each stop visit is staged and merged.
-    events = keep_latest(flatten_events(_union(entity_rows), thresholds, time_zone))
+    events = latest_events(_union(entity_rows), thresholds, time_zone)
     write = warehouse.append_facts if append else warehouse.upsert_facts
     _, dates = write(events)
     process_ms = int((time.monotonic() - started) * 1000)
