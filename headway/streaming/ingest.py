@@ -19,6 +19,7 @@ from __future__ import annotations
 
 from collections.abc import Callable
 
+from pyspark import StorageLevel
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql import types as T
@@ -85,9 +86,10 @@ def _start(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpo
 
 
 def _persisted(handler: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
-    """Cache a micro-batch while a handler reads it several times."""
+    """Keep a micro-batch on disk while a handler reads it several times.
+    Whole snapshots are large; in memory they would crowd out the handler's work."""
     def run(batch: DataFrame, batch_id: int) -> None:
-        batch.persist()
+        batch.persist(StorageLevel.DISK_ONLY)
         try:
             handler(batch, batch_id)
         finally:
