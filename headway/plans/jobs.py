@@ -49,12 +49,13 @@ def ingest(warehouse: Warehouse, polls: DataFrame | None = None,
            entities: DataFrame | None = None, raw_files: DataFrame | None = None,
            thresholds: Thresholds = Thresholds(), time_zone: str = DEFAULT_TIME_ZONE,
            max_age: int = MAX_FEED_AGE_SECONDS, append: bool = False,
-           unique_files: bool = False) -> dict:
+           unique_files: bool = False, joined: DataFrame | None = None) -> dict:
     """Ingest decoded snapshots (polls + entities) and/or raw files (path,
     payload): upsert the fact table (or, with `append`, add the batch to the
     fact log for merge-on-read) and append the poll log. `unique_files`
     says raw files come one row per path (a file listing), so copies need
-    not be removed.
+    not be removed. `joined` holds the entities with their snapshot's columns,
+    as snapshot_entities returns them, where a caller has them without a join.
 
     Returns counts (events in the batch, snapshots seen, stale snapshots,
     which are flagged and still ingested) and the service dates touched.
@@ -62,7 +63,7 @@ def ingest(warehouse: Warehouse, polls: DataFrame | None = None,
     entity_rows, snapshots = [], []
     if polls is not None:
         # Copies from repeated snapshots need no removal before keep-latest.
-        entity_rows.append(snapshot_entities(polls, entities, distinct=False))
+        entity_rows.append(snapshot_entities(polls, entities, distinct=False) if joined is None else joined)
         snapshots.append(snapshot_event_counts(polls, entities)
                          .withColumn("landed_micros", F.lit(None).cast("bigint")).select(*_SNAPSHOT_COLUMNS))
     if raw_files is not None:

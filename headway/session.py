@@ -3,6 +3,8 @@
 from __future__ import annotations
 
 import uuid
+from collections.abc import Iterator
+from contextlib import contextmanager
 
 from pyspark.sql import SparkSession
 
@@ -68,3 +70,19 @@ def matching_paths(spark: SparkSession, pattern: str) -> list[str]:
 def new_run_folder(spark: SparkSession, purpose: str) -> str:
     """A fresh folder under the checkpoint root for one run of a job."""
     return f"{checkpoint_root(spark)}/headway/{purpose}-{uuid.uuid4().hex[:12]}"
+
+
+@contextmanager
+def nested_rows_singly(spark: SparkSession) -> Iterator[None]:
+    """Plan reads of nested Parquet columns row by row, also those of a stream started meanwhile.
+
+    By default thousands of rows are read at once, which for whole snapshots
+    takes more memory than an executor has. Flat tables are read as ever.
+    """
+    key = "spark.sql.parquet.enableNestedColumnVectorizedReader"
+    previous = spark.conf.get(key)
+    spark.conf.set(key, "false")
+    try:
+        yield
+    finally:
+        spark.conf.set(key, previous)

@@ -27,12 +27,12 @@ from pyspark.sql.streaming import StreamingQuery
 
 from headway.config import POLL_INTERVAL_SECONDS
 from headway.functions import epoch_day
-from headway.operators.events import flatten_events, snapshot_entities
+from headway.operators.events import decoded_entities, flatten_events, snapshot_entities
 from headway.operators.health import poll_records, snapshot_event_counts
 from headway.plans import jobs
 from headway.plans.warehouse import Warehouse
 from headway.schemas import DELAY_EVENT_COLUMNS, FEED_ENTITY
-from headway.session import matching_paths
+from headway.session import matching_paths, nested_rows_singly
 from headway.sources.landed_files import FORMAT, LandedFiles
 
 # A decoded snapshot as it lands for streaming.
@@ -82,7 +82,8 @@ def _start(stream: DataFrame, handler: Callable[[DataFrame, int], None], checkpo
         writer = writer.trigger(availableNow=True)
     else:
         writer = writer.trigger(processingTime=f"{POLL_INTERVAL_SECONDS} seconds")
-    return writer.start()
+    with nested_rows_singly(stream.sparkSession):  # a stream keeps the settings that it starts with
+        return writer.start()
 
 
 def _persisted(handler: Callable[[DataFrame, int], None]) -> Callable[[DataFrame, int], None]:
@@ -110,7 +111,8 @@ def stream_ingest(spark: SparkSession, landing: str, warehouse: Warehouse, check
     """
     def handle(batch: DataFrame, batch_id: int) -> None:
         polls, entities = unnest_snapshots(batch)
-        result = jobs.ingest(warehouse, polls, entities, append=bool(compact_every))
+        # Entities land with their snapshot, so the two need not be joined again.
+        result = jobs.ingest(warehouse, polls, entities, append=bool(compact_every), joined=decoded_entities(batch))
         if compact_every and batch_id % compact_every == compact_every - 1:
             warehouse.compact_facts()
         if rollups:
