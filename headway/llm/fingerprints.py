@@ -59,9 +59,11 @@ class PrefixHashes:
         codes = np.frombuffer(text.encode("utf-32-le", "surrogatepass"), "<u4").astype(np.uint64) + np.uint64(1)
         self.length = len(codes)
         self._sums = []
+        small = self.length * int(codes.max(initial=1)) < 1 << 32  # then a sum of products stays below 2^63
         for base in _BASES:
             sums = np.zeros(len(codes) + 1, dtype=np.uint64)
-            np.cumsum(_reduce(codes * _powers(base, len(codes))[:len(codes)]), out=sums[1:])
+            products = codes * _powers(base, len(codes))[:len(codes)]
+            np.cumsum(products if small else _reduce(products), out=sums[1:])
             self._sums.append(_reduce(sums))
 
     def spans(self, start: int, end: int, length: int) -> np.ndarray:
@@ -145,9 +147,11 @@ def add_fingerprints(rows: DataFrame, texts: dict[str, str], common_start: tuple
 
 def likeness(one: Column, other: Column) -> Column:
     """About which share of their windows two texts have in common, from their fingerprints: 0 to 1."""
-    at = F.sequence(F.lit(0), F.lit(_CLASSES - 1))
-    value = lambda text, i: F.substring(text, i * _DIGITS + 1, F.lit(_DIGITS))
-    same = F.size(F.filter(at, lambda i: (value(one, i) == value(other, i)) & (value(one, i) != _EMPTY)))
-    filled = F.size(F.filter(at, lambda i: (value(one, i) != _EMPTY) | (value(other, i) != _EMPTY)))
+    values = lambda text: F.regexp_extract_all(F.coalesce(text, F.lit(_EMPTY * _CLASSES)), F.lit(f".{{{_DIGITS}}}"), F.lit(0))
+    # Of each class: 0 if its values differ, 1 if they are the same, 2 if neither text has one.
+    found = F.zip_with(values(one), values(other), lambda a, b: F.when(a != b, 0).when(a != _EMPTY, 1).otherwise(2))
+    count = lambda classes, kind: _CLASSES - F.size(F.array_remove(classes, kind))
     # same / filled estimates common windows over all windows of either text; this is their share in one text.
-    return F.when(one == other, 1.0).otherwise(2.0 * same / (same + filled))
+    share = lambda same, empty: 2.0 * same / (same + _CLASSES - empty)
+    # Within an array of one element, the classes are compared once and counted twice.
+    return F.when(one == other, 1.0).otherwise(F.transform(F.array(found), lambda x: share(count(x, 1), count(x, 2)))[0])

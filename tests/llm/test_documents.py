@@ -35,6 +35,18 @@ def test_fingerprints_of_odd_and_equal_texts(spark):
     assert got[0] == got[1] != got[2] and got[3] == got[4] and got[5] == got[6] and len(set(got)) == 4
 
 
+def test_likeness_counts_classes_with_the_same_value(spark):
+    a, b, none = "0000000a", "0000000b", "-" * 8
+    cases = [([a] * 64, [a] * 64, 1.0), ([a] * 64, [b] * 64, 0.0), ([none] * 64, [none] * 64, 1.0),
+             ([a] * 64, [none] * 64, 0.0), ([a] * 32 + [b] * 32, [a] * 64, 2 * 32 / (32 + 64)),
+             ([a] * 10 + [b] * 6 + [none] * 48, [a] * 16 + [b] * 4 + [none] * 44, 2 * 10 / (10 + 20))]
+    rows = spark.createDataFrame([("".join(x), "".join(y), want) for x, y, want in cases], "x string, y string, want double")
+    got = rows.select(fingerprints.likeness(F.col("x"), F.col("y")).alias("got"), "want").collect()
+    assert all(abs(r.got - r.want) < 1e-12 for r in got)
+    # A class costs no scan of the whole fingerprint: values are cut out once, not by their place.
+    assert "substring" not in str(fingerprints.likeness(F.col("x"), F.col("y")))
+
+
 def test_packing_round_trip(spark):
     from tokenizers import Tokenizer
 
