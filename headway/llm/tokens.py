@@ -34,7 +34,6 @@ class TokenBytes(dict):
 
     def __init__(self, vocabulary: str):
         import tiktoken
-        from tokenizers import Tokenizer
 
         spec = json.loads(vocabulary)
         if (spec["model"]["type"], spec["pre_tokenizer"]["type"]) != ("BPE", "ByteLevel"):
@@ -45,7 +44,7 @@ class TokenBytes(dict):
                  if token not in added}
         self._encode = tiktoken.Encoding("corpus", pat_str=_SPLIT, mergeable_ranks=ranks,
                                          special_tokens={}).encode_ordinary
-        self._general = Tokenizer.from_str(vocabulary)
+        self._vocabulary, self._general = vocabulary, None
         self._added = re.compile("|".join(map(re.escape, added)) or r"(?!)")
 
     def __missing__(self, piece: str) -> bytes:
@@ -55,11 +54,19 @@ class TokenBytes(dict):
         ids = self[piece] = np.array(self._encode(text), "<u4").tobytes()
         return ids
 
+    def _encode_with_added(self, text: str) -> bytes:
+        """For texts with an added token's string. They are rare, and most workers save the room."""
+        if self._general is None:
+            from tokenizers import Tokenizer
+
+            self._general = Tokenizer.from_str(self._vocabulary)
+        return np.array(self._general.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+
     def of_text(self, text: str) -> bytes:
         if not text:
             return b""
         if self._added.search(text):
-            return np.array(self._general.encode(text, add_special_tokens=False).ids, "<u4").tobytes()
+            return self._encode_with_added(text)
         if _SPACES_IN_A_ROW.search(text):
             return np.array(self._encode(text), "<u4").tobytes()
         first, *rest = text.replace("\n", " \n").split(" ")

@@ -4,7 +4,7 @@ import os
 import random
 
 import pytest
-from headway.llm import chat, fingerprints, mixing, packing, sanitise, signature_tree
+from headway.llm import chat, fingerprints, mixing, packing, sanitise, signature_tree, tokens
 from headway.llm.queries import read_vocabulary
 from pyspark.sql import functions as F
 
@@ -47,6 +47,12 @@ def test_likeness_counts_classes_with_the_same_value(spark):
     assert "substring" not in str(fingerprints.likeness(F.col("x"), F.col("y")))
 
 
+def test_general_tokenizer_is_loaded_only_for_added_tokens():
+    encoder = tokens.TokenBytes(read_vocabulary())
+    assert encoder.of_text("plain words") and encoder._general is None
+    assert encoder.of_text("<|endoftext|>") and encoder._general is not None
+
+
 def test_packing_round_trip(spark):
     from tokenizers import Tokenizer
 
